@@ -13,3 +13,4 @@ Subpackages:
 """
 
 __all__ = ["functions", "operators", "sources", "plans", "streaming"]
+

@@ -11,9 +11,8 @@ _THOUSANDS_ONLY = r"^-?[0-9]{1,3}(\.[0-9]{3})+$"
 
 
 def number_text(c: Column) -> Column:
-    """First step of rule N: trim, '(x)' to '-x', keep only digits, comma, dot and minus."""
-    t = trim_unicode(c)
-    t = F.regexp_replace(t, r"^\((.*)\)$", "-$1")
+    """First step of rule N: '(x)' (after trimming) to '-x', keep only digits, comma, dot, minus."""
+    t = F.regexp_replace(c, r"(?U)^[\s\x1c-\x1f]*\((.*)\)[\s\x1c-\x1f]*$", "-$1")
     return F.regexp_replace(t, r"[^0-9,.\-]", "")
 
 
@@ -23,15 +22,17 @@ def number_from_text(s: Column) -> Column:
     With both separators the last one is the decimal mark; a comma alone is the decimal
     mark; dots alone are thousands marks only in the 1.234.567 pattern. Only digits,
     separators and minus remain, so the double cast accepts exactly the plain decimal
-    forms and rejects '--5', '1.2.3', '-' or ''.
+    forms and rejects '--5', '1.2.3', '-' or ''. Separators are handled with translate
+    and instr (no regular expression) to keep the generated code small.
     """
-    has_comma = s.contains(",")
-    has_dot = s.contains(".")
+    backwards = F.reverse(s)
+    last_comma = F.instr(backwards, ",")
+    last_dot = F.instr(backwards, ".")
     normalised = (
-        F.when(has_comma & has_dot & s.rlike(r",[^.]*$"), F.translate(F.regexp_replace(s, r"\.", ""), ",", "."))
-        .when(has_comma & has_dot, F.regexp_replace(s, ",", ""))
-        .when(has_comma, F.translate(s, ",", "."))
-        .when(s.rlike(_THOUSANDS_ONLY), F.regexp_replace(s, r"\.", ""))
+        F.when((last_comma > 0) & (last_dot > 0),
+               F.when(last_comma < last_dot, F.translate(s, ",.", ".")).otherwise(F.translate(s, ",", "")))
+        .when(last_comma > 0, F.translate(s, ",", "."))
+        .when((last_dot > 0) & s.rlike(_THOUSANDS_ONLY), F.translate(s, ".", ""))
         .otherwise(s)
     )
     return normalised.try_cast("double")

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import BinaryType
 
 _WKB_POINT, _WKB_POLYGON, _WKB_MULTIPOLYGON = 1, 3, 6
 
@@ -100,7 +101,7 @@ def multipolygon_wkb(polygons: list[list[list[tuple[float, float]]]]) -> bytes:
 _POINT_DTYPE = np.dtype([("order", "u1"), ("kind", "<u4"), ("x", "<f8"), ("y", "<f8")])
 
 
-@pandas_udf("binary")
+@pandas_udf(BinaryType())
 def point_wkb(x: pd.Series, y: pd.Series) -> pd.Series:
     """Little-endian WKB Point per row (null when either coordinate is null)."""
     n = len(x)

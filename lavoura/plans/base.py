@@ -16,6 +16,7 @@ from lavoura.functions.codes import file_period, municipality_code
 from lavoura.functions.dates import date_from_text, date_text, parse_date
 from lavoura.functions.numbers import number_from_text, number_text, parse_number, to_whole_year
 from lavoura.functions.text import clean_text, extract_state
+from lavoura.operators.barrier import derived_columns_barrier
 from lavoura.sources.tables import policy_rows
 
 TEXT_FIELDS = (
@@ -197,7 +198,8 @@ def build_base(raw: DataFrame) -> DataFrame:
         F.col("source_line").alias("linha_origem"),
         *_flags(),
     )
-    return stage3.select(*[F.col(c).alias(c, metadata={"comment": BASE_DESCRIPTIONS[c]}) for c in BASE_COLUMNS])
+    described = stage3.select(*[F.col(c).alias(c, metadata={"comment": BASE_DESCRIPTIONS[c]}) for c in BASE_COLUMNS])
+    return derived_columns_barrier(described)
 
 
 def policy_base(spark: SparkSession, folder: str) -> DataFrame:

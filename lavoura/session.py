@@ -28,3 +28,24 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
 def enable_legacy_charsets(spark: SparkSession) -> None:
     """Let the CSV reader decode windows-1252 (cp1252) files."""
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+
+
+def configure(spark: SparkSession) -> None:
+    """Session settings the jobs rely on.
+
+    Constraint propagation is turned off: the cleaning projections alias long chains of
+    text expressions, and inferring constraints over them grows combinatorially at
+    planning time. The CSV reader is allowed to decode windows-1252.
+    """
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+    enable_legacy_charsets(spark)
+
+
+def checkpointed(df):
+    """Materialise a DataFrame in the shared checkpoint folder and cut its lineage.
+
+    Used where several branches of a job read the same expensive intermediate table:
+    it is computed once, and a lost executor recomputes nothing upstream of it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

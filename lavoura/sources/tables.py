@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lavoura.functions.text import null_read_tokens
+from lavoura.session import configure
 
 # Business columns of a landed policy row, all text, as named after header normalisation.
 POLICY_TEXT_COLUMNS = (
@@ -25,6 +26,7 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    configure(spark)
     return spark.read.parquet(table_path(folder, name))
 
 
