@@ -11,9 +11,11 @@ def derived_columns_barrier(df: DataFrame) -> DataFrame:
 
     Cleaning jobs derive columns through several projections whose expressions reuse
     each other. Pushing a filter on a derived column down through them substitutes
-    every alias, and the rewritten predicate grows combinatorially at planning time.
-    A filter that always holds but is not deterministic (the partition id is never
-    negative) is not crossed by predicate pushdown, so filters stay above it. Column
-    pruning still passes through, and the check costs one comparison per row.
+    every alias, and the rewritten predicate grows combinatorially (at planning time and
+    per row, since filters do not share common subexpressions). Re-emitting each row
+    through a one-element generator makes every column a generator output, which
+    predicate pushdown does not cross; the generator is code-generated and adds no
+    shuffle.
     """
-    return df.where(F.spark_partition_id() >= 0)
+    row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
+    return df.select(F.inline(F.array(row)))
