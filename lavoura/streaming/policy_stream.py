@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lavoura.plans.audits import YEAR_STATE_SUMS, year_state_ratios
 from lavoura.plans.base import build_base
 from lavoura.functions.numbers import count_true, zsum
 from lavoura.session import configure, scratch_folder
-from lavoura.sources.tables import with_read_nulls
+from lavoura.sources.tables import POLICY_TEXT_COLUMNS, with_read_nulls
 
 STREAM_COMPARED = (
     "arquivo_origem", "linha_origem", "ano_apolice", "id_apolice_anon", "seguradora", "uf",
@@ -25,12 +26,21 @@ STREAM_COMPARED = (
 )
 
 
-def landed_row_stream(spark: SparkSession, folder: str, pattern: str = "policy_rows*.parquet",
+POLICY_ROW_SCHEMA = StructType(
+    [StructField("source_file", StringType()), StructField("source_line", LongType())]
+    + [StructField(c, StringType()) for c in POLICY_TEXT_COLUMNS]
+)
+
+
+def landed_row_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
                       files_per_batch: int | None = None) -> DataFrame:
-    """Landed policy rows as a stream: every new Parquet file in `folder` matching `pattern`."""
+    """Landed policy rows as a stream: every new Parquet file in `folder` matching `pattern`.
+
+    The layout is fixed (file, line and the text columns), so no schema is inferred;
+    columns a file lacks read as null.
+    """
     configure(spark)
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{pattern}").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(POLICY_ROW_SCHEMA).option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return with_read_nulls(reader.parquet(folder))
@@ -46,7 +56,8 @@ def start_policy_base_stream(rows: DataFrame, base_path: str, checkpoint: str, o
 def stream_policy_base(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest all landed rows available now into a fresh base and return the base."""
     run = scratch_folder(spark, "policy-base-stream")
-    query = start_policy_base_stream(landed_row_stream(spark, folder), f"{run}/base", f"{run}/checkpoint")
+    rows = landed_row_stream(spark, folder, pattern="policy_rows.parquet")
+    query = start_policy_base_stream(rows, f"{run}/base", f"{run}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{run}/base").select(*STREAM_COMPARED)
 
@@ -76,6 +87,7 @@ def start_year_state_stream(rows: DataFrame, summary_path: str, checkpoint: str,
 def stream_year_state_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Run the summary stream over all rows available now and return the current summary."""
     run = scratch_folder(spark, "year-state-stream")
-    query = start_year_state_stream(landed_row_stream(spark, folder), f"{run}/summary", f"{run}/checkpoint")
+    rows = landed_row_stream(spark, folder, pattern="policy_rows.parquet")
+    query = start_year_state_stream(rows, f"{run}/summary", f"{run}/checkpoint")
     query.awaitTermination()
     return year_state_ratios(spark.read.parquet(f"{run}/summary"))
