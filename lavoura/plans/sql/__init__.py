@@ -1,0 +1,16 @@
+"""DuckDB SQL stating what some jobs return, used to check them against the Spark plans."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def reference_sql(name: str) -> str:
+    """The SQL text of a job, over views named after the input tables."""
+    return (_HERE / f"{name}.sql").read_text(encoding="utf-8")
+
+
+def available() -> list[str]:
+    return sorted(p.stem for p in _HERE.glob("*.sql"))

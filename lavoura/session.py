@@ -41,11 +41,18 @@ def configure(spark: SparkSession) -> None:
     enable_legacy_charsets(spark)
 
 
+def has_checkpoint_root(spark: SparkSession) -> bool:
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
 def checkpointed(df):
     """Materialise a DataFrame in the shared checkpoint folder and cut its lineage.
 
     Used where several branches of a job read the same expensive intermediate table:
-    it is computed once, and a lost executor recomputes nothing upstream of it.
+    it is computed once, and a lost executor recomputes nothing upstream of it. Without
+    a configured checkpoint folder the DataFrame is returned as it is (lineage kept).
     """
+    if not has_checkpoint_root(df.sparkSession):
+        return df
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
