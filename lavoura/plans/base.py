@@ -265,3 +265,10 @@ def write_policy_base(base: DataFrame, path: str) -> None:
     if base.isEmpty():
         raise ValueError("no landed policy rows to build the base from")
     base.write.mode("overwrite").option("compression", "snappy").partitionBy("ano_apolice").parquet(path)
+
+
+def read_policy_base(spark: SparkSession, path: str) -> DataFrame:
+    """A written base, with the partition column read back as bigint and columns in order."""
+    written = spark.read.parquet(path)
+    return written.select(*[F.col(c).cast("bigint").alias(c) if c == "ano_apolice" else F.col(c)
+                            for c in BASE_COLUMNS if c in written.columns])

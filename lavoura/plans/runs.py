@@ -20,14 +20,14 @@ from lavoura.sources.tables import policy_rows, read_table
 def run_policy_base(spark: SparkSession, folder: str, out: str) -> None:
     """Write the base (partitioned by year) and its whole-base audit tables."""
     base.write_policy_base(base.policy_base(spark, folder), f"{out}/base")
-    written = spark.read.parquet(f"{out}/base")
+    written = base.read_policy_base(spark, f"{out}/base")
     write_csv(audits.year_state_summary_of(written), f"{out}/year_state_summary", bom=True)
     write_csv(audits.file_quality_of(written), f"{out}/file_quality", bom=True)
 
 
 def run_market_tables(spark: SparkSession, base_path: str, out: str) -> None:
     """Municipal, national and territorial tables from a written base."""
-    b = spark.read.parquet(base_path)
+    b = base.read_policy_base(spark, base_path)
     for name, fn in (("market_by_insurer", markets.market_by_insurer_of), ("market_by_crop", markets.market_by_crop_of),
                      ("market_share", markets.market_share_of), ("municipality_year", territorial.municipality_year_of),
                      ("municipality_leading_insurer", territorial.municipality_leading_insurer_of),

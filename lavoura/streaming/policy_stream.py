@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lavoura.plans.audits import YEAR_STATE_SUMS, year_state_ratios
-from lavoura.plans.base import build_base
+from lavoura.plans.base import build_base, read_policy_base
 from lavoura.functions.numbers import count_true, zsum
 from lavoura.session import configure, scratch_folder
 from lavoura.sources.tables import POLICY_TEXT_COLUMNS, with_read_nulls
@@ -59,7 +59,7 @@ def stream_policy_base(spark: SparkSession, folder: str) -> DataFrame:
     rows = landed_row_stream(spark, folder, pattern="policy_rows.parquet")
     query = start_policy_base_stream(rows, f"{run}/base", f"{run}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{run}/base").select(*STREAM_COMPARED)
+    return read_policy_base(spark, f"{run}/base").select(*STREAM_COMPARED)
 
 
 def start_year_state_stream(rows: DataFrame, summary_path: str, checkpoint: str, once: bool = True):
