@@ -18,6 +18,7 @@ from lavoura.functions.text import canonical_crop
 from lavoura.operators.competition import dense_rank_desc, single_leader, total_over
 from lavoura.operators.locations import join_on
 from lavoura.plans import grids
+from lavoura.session import checkpointed
 
 INSURER_SUMS = ("premio_liq_rs", "limite_garantia_rs", "indenizacao_rs", "area_total_ha", "subvencao_rs")
 INSURER_COUNTS = ("n_registros", "n_localizacoes", "n_registros_indenizados")
@@ -26,7 +27,8 @@ CROP_SUMS = ("n_registros", "n_localizacoes", "area_total_ha", "limite_garantia_
 
 
 def _report_slice(layer: DataFrame, grade: str, period: str) -> DataFrame:
-    rows = layer.where((F.col("grade") == grade) & (F.col("periodo") == period))
+    """The stored rows of one grid and period (materialised once), failing when there are none."""
+    rows = checkpointed(layer.where((F.col("grade") == grade) & (F.col("periodo") == period)))
     if rows.isEmpty():
         raise ValueError(f"layer for grid {grade} and period {period} is missing or empty")
     return rows
