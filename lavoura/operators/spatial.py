@@ -78,6 +78,21 @@ def polygon_buckets(polygons: DataFrame, keys: list[str], bucket_size: float) ->
     return bucket_polygons(polygon_edges(polygons, keys), keys, bucket_size)
 
 
+def fitted_buckets(polygons: DataFrame, keys: list[str], default_size: float) -> tuple[DataFrame, float]:
+    """Decode the polygons once and cut them into buckets sized to the typical polygon.
+
+    The bucket edge is the median bounding-box extent (an approximate percentile over the
+    small polygon table), so each bucket touches a few polygons whatever the grid's cell
+    size; `default_size` is used when there is no polygon.
+    """
+    prepared = checkpointed(polygon_edges(polygons, keys))
+    extent = prepared.select(
+        F.percentile_approx(F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin")), 0.5)
+    ).first()[0]
+    size = float(extent) if extent and extent > 0 else float(default_size)
+    return bucket_polygons(prepared, keys, size), size
+
+
 def estimated_bytes(buckets: DataFrame, keys: list[str]) -> int:
     """Approximate in-memory size of a bucketed polygon table (one small aggregate job)."""
     stats = buckets.agg(

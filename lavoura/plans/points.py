@@ -16,12 +16,13 @@ from lavoura.functions.geo import location_key
 from lavoura.functions.numbers import pct, round_half_even
 from lavoura.functions.wkb import point_wkb
 from lavoura.operators.locations import period_rows, place_summary
-from lavoura.operators.spatial import join_points_to_polygons, polygon_buckets
+from lavoura.operators.spatial import fitted_buckets, join_points_to_polygons
 from lavoura.plans.coordinates import CLEAN_POINT_COLUMNS, point_rows
 from lavoura.session import checkpointed
 from lavoura.sources.tables import policy_rows, read_table
 
-# Bucket edge for the municipal mesh, in degrees, and the boundary tolerance.
+# Bucket edge for the municipal mesh when it has no polygon to size it from, in degrees,
+# and the boundary tolerance.
 MESH_BUCKET_DEGREES = 0.25
 MESH_EDGE_TOLERANCE = 1e-10
 
@@ -32,21 +33,23 @@ POINT_COLUMNS = (
 )
 
 
-def mesh_buckets(mesh: DataFrame, bucket_size: float = MESH_BUCKET_DEGREES) -> DataFrame:
-    """The municipal mesh keyed by its padded code, cut into buckets. A CRS is required."""
+def mesh_buckets(mesh: DataFrame, bucket_size: float = MESH_BUCKET_DEGREES) -> tuple[DataFrame, float]:
+    """The municipal mesh keyed by its padded code, cut into buckets sized to a typical
+    municipality (`bucket_size` without polygons). A CRS is required."""
     missing = mesh.where(F.col("srid").isNull()).limit(1).count()
     if missing:
         raise ValueError("municipal mesh has polygons without a CRS (srid)")
     keyed = mesh.select(padded_municipality_code(F.col("cd_mun")).alias("codigo_municipio_malha"), "geometry")
-    return polygon_buckets(keyed, ["codigo_municipio_malha"], bucket_size)
+    return fitted_buckets(keyed, ["codigo_municipio_malha"], bucket_size)
 
 
 def checked_points(raw: DataFrame, mesh: DataFrame) -> DataFrame:
     """Valid-position rows joined to the mesh, with `aceito` marking accepted rows."""
     rows = point_rows(raw).where(F.col("coordenada_valida_brasil"))
+    buckets, size = mesh_buckets(mesh)
     joined = join_points_to_polygons(
-        rows, "longitude", "latitude", mesh_buckets(mesh), ["codigo_municipio_malha"],
-        MESH_BUCKET_DEGREES, how="left", tolerance=MESH_EDGE_TOLERANCE,
+        rows, "longitude", "latitude", buckets, ["codigo_municipio_malha"],
+        size, how="left", tolerance=MESH_EDGE_TOLERANCE,
     )
     return joined.withColumn("aceito", F.col("codigo_municipio").eqNullSafe(F.col("codigo_municipio_malha")))
 

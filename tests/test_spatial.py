@@ -82,3 +82,17 @@ def test_left_join_keeps_unmatched(spark, polygons):
     out = join_points_to_polygons(df, "x", "y", polygon_buckets(polygons, ["pid"], 2.0), ["pid"], 2.0, how="left")
     got = {(r["id"], r["pid"]) for r in out.collect()}
     assert got == {(1, "holed"), (2, None), (3, "enclave")}
+
+
+def test_fitted_buckets_give_the_same_join(spark, polygons):
+    from lavoura.operators.spatial import fitted_buckets
+
+    rng = random.Random(11)
+    pts = [(i, rng.uniform(-2, 32), rng.uniform(-2, 22)) for i in range(800)]
+    df = spark.createDataFrame(pts, "id long, x double, y double")
+    fitted, size = fitted_buckets(polygons, ["pid"], 1.0)
+    assert size > 0
+    fixed = polygon_buckets(polygons, ["pid"], 40.0)
+    a = {(r["id"], r["pid"]) for r in join_points_to_polygons(df, "x", "y", fitted, ["pid"], size).collect()}
+    b = {(r["id"], r["pid"]) for r in join_points_to_polygons(df, "x", "y", fixed, ["pid"], 40.0).collect()}
+    assert a == b and a
