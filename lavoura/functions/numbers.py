@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lavoura.functions.text import trim_unicode
 
 _THOUSANDS_ONLY = r"^-?[0-9]{1,3}(\.[0-9]{3})+$"
 
