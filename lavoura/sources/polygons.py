@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from lavoura.functions.wkb import polygon_rings
+from lavoura.sources.tables import spread_over_cores
 
 EDGE_TYPE = StructType([
     StructField("x1", DoubleType()), StructField("y1", DoubleType()),
@@ -23,10 +24,9 @@ EDGE_TYPE = StructType([
 ])
 
 
-def _edges_of(rings: list[np.ndarray]) -> tuple[list[dict], tuple[float, float, float, float] | None]:
-    edges: list[dict] = []
-    xmin = ymin = np.inf
-    xmax = ymax = -np.inf
+def _edges_of(rings: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
+    """Edge end points (x1, y1, x2, y2 arrays) of all rings, degenerate edges dropped."""
+    starts, ends = [], []
     for ring in rings:
         if len(ring) < 2:
             continue
@@ -36,41 +36,50 @@ def _edges_of(rings: list[np.ndarray]) -> tuple[list[dict], tuple[float, float,
             a = np.vstack([a, ring[-1:]])
             b = np.vstack([b, ring[:1]])
         keep = ~((a[:, 0] == b[:, 0]) & (a[:, 1] == b[:, 1]))
-        a, b = a[keep], b[keep]
-        edges.extend({"x1": float(p[0]), "y1": float(p[1]), "x2": float(q[0]), "y2": float(q[1])} for p, q in zip(a, b))
-        xmin, ymin = min(xmin, ring[:, 0].min()), min(ymin, ring[:, 1].min())
-        xmax, ymax = max(xmax, ring[:, 0].max()), max(ymax, ring[:, 1].max())
-    if not edges:
-        return [], None
-    return edges, (float(xmin), float(ymin), float(xmax), float(ymax))
+        starts.append(a[keep])
+        ends.append(b[keep])
+    if not starts:
+        return None
+    a, b = np.vstack(starts), np.vstack(ends)
+    if len(a) == 0:
+        return None
+    return a[:, 0], a[:, 1], b[:, 0], b[:, 1]
 
 
 def polygon_edges(polygons: DataFrame, keys: list[str], geometry: str = "geometry") -> DataFrame:
     """One row per polygon: the key columns, its edges (all rings) and bounding box.
 
-    Geometries that are not (Multi)Polygons or have no edge are dropped.
+    Geometries that are not (Multi)Polygons or have no edge are dropped. Decoding runs in
+    Python once per polygon, spread over the cores; the edge structs are assembled in Spark.
     """
     key_fields = [polygons.schema[k] for k in keys]
-    schema = StructType(key_fields + [
-        StructField("edges", ArrayType(EDGE_TYPE)),
-        StructField("xmin", DoubleType()), StructField("ymin", DoubleType()),
-        StructField("xmax", DoubleType()), StructField("ymax", DoubleType()),
-    ])
+    coords = ("x1", "y1", "x2", "y2")
+    schema = StructType(key_fields + [StructField(c, ArrayType(DoubleType())) for c in coords])
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
-            for rec in pdf.itertuples(index=False):
-                rec = rec._asdict()
-                edges, box = _edges_of(polygon_rings(rec[geometry]))
-                if box is None:
+            out = {k: [] for k in keys}
+            out.update({c: [] for c in coords})
+            for i, blob in enumerate(pdf[geometry]):
+                edges = _edges_of(polygon_rings(blob))
+                if edges is None:
                     continue
-                row = {k: rec[k] for k in keys}
-                row.update(edges=edges, xmin=box[0], ymin=box[1], xmax=box[2], ymax=box[3])
-                rows.append(row)
-            yield pd.DataFrame(rows, columns=[f.name for f in schema.fields])
+                for k in keys:
+                    out[k].append(pdf[k].iat[i])
+                for c, values in zip(coords, edges):
+                    out[c].append(values)
+            yield pd.DataFrame(out, columns=[f.name for f in schema.fields])
 
-    return polygons.select(*keys, geometry).mapInPandas(decode, schema)
+    decoded = spread_over_cores(polygons.select(*keys, geometry)).mapInPandas(decode, schema)
+    edges = F.arrays_zip(*[F.col(c) for c in coords])
+    return decoded.select(
+        *keys,
+        edges.cast(ArrayType(EDGE_TYPE)).alias("edges"),
+        F.least(F.array_min("x1"), F.array_min("x2")).alias("xmin"),
+        F.least(F.array_min("y1"), F.array_min("y2")).alias("ymin"),
+        F.greatest(F.array_max("x1"), F.array_max("x2")).alias("xmax"),
+        F.greatest(F.array_max("y1"), F.array_max("y2")).alias("ymax"),
+    )
 
 
 def bbox_extent(prepared: DataFrame) -> DataFrame:

@@ -45,6 +45,20 @@ def with_read_nulls(rows: DataFrame) -> DataFrame:
     return rows.select(*exprs)
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Give a CPU-heavy cleaning step every core when the scan yields fewer splits.
+
+    A small input (one Parquet row group, say) is read by one task, and the text
+    cleaning would then run on one core. Only in that case are the rows dealt round-robin
+    over the cluster's default parallelism; inputs with at least that many splits keep
+    their scan partitioning and add no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def policy_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Landed policy rows with read-time null tokens already nulled."""
-    return with_read_nulls(read_table(spark, folder, "policy_rows"))
+    return with_read_nulls(spread_over_cores(read_table(spark, folder, "policy_rows")))
