@@ -48,6 +48,22 @@ def quantile_classes_of(values: DataFrame, keys: list[str], value: str, classes:
     return _breaks_to_classes(grouped, keys, F.col("_q"))
 
 
+def with_class(values: DataFrame, keys: list[str], value: str, classes: DataFrame, out: str = "classe") -> DataFrame:
+    """Attach to each value the first class whose upper break it does not exceed.
+
+    The first class includes its lower break; values above the last break (or not finite)
+    get no class. The breaks of a layer (a handful) are gathered per layer and joined.
+    """
+    bounds = classes.groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct("classe", "limite_superior"))).alias("_bounds"))
+    joined = values.join(bounds, keys, "left")
+    v = F.col(value)
+    uppers = F.transform(F.col("_bounds"), lambda b: b["limite_superior"])
+    position = F.size(F.filter(uppers, lambda u: v > u)) + 1
+    finite = v.isNotNull() & ~F.isnan(v)
+    return joined.withColumn(out, F.when(finite & (position <= F.size(uppers)), position.cast("int"))).drop("_bounds")
+
+
 def quantile_classes(spark: SparkSession, folder: str) -> DataFrame:
     located, grid_cells = grids._located(spark, folder)
     layer = grids.cell_summary_of(located, grid_cells)

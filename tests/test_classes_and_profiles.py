@@ -40,6 +40,14 @@ def test_approximate_breaks_are_values(spark):
         assert low in values
 
 
+def test_values_get_upper_inclusive_classes(spark):
+    layer = spark.createDataFrame([("g", float(v)) for v in [0, 0, 0, 0, 10]], "k string, v double")
+    classes = mapping.quantile_classes_of(layer, ["k"], "v")  # breaks 0, 2, 10
+    values = spark.createDataFrame([("g", v) for v in [0.0, 2.0, 2.5, 10.0, 11.0]], "k string, v double")
+    got = sorted((r["v"], r["classe"]) for r in mapping.with_class(values, ["k"], "v", classes).collect())
+    assert got == [(0.0, 1), (2.0, 1), (2.5, 2), (10.0, 2), (11.0, None)]
+
+
 def test_category_domain_limit(spark):
     rows = [("h10", "2020", f"S{i:02d}", None, None, "BAIXA_CONCENTRACAO") for i in range(40)]
     rows += [("h10", "2021", "B", "A", " ", "NULL")]
