@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lavoura.functions.text import WHITESPACE_CLASS
+
 
 _THOUSANDS_ONLY = r"^-?[0-9]{1,3}(\.[0-9]{3})+$"
 
 
 def number_text(c: Column) -> Column:
     """First step of rule N: '(x)' (after trimming) to '-x', keep only digits, comma, dot, minus."""
-    t = F.regexp_replace(c, r"(?U)^[\s\x1c-\x1f]*\((.*)\)[\s\x1c-\x1f]*$", "-$1")
+    t = F.regexp_replace(c, f"^{WHITESPACE_CLASS}*\\((.*)\\){WHITESPACE_CLASS}*$", "-$1")
     return F.regexp_replace(t, r"[^0-9,.\-]", "")
 
 

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from lavoura import config
 
-# Python's str.isspace() also treats the ASCII separators U+001C-U+001F as white space;
-# Java's Unicode \s does not, so they are listed explicitly.
-_WHITESPACE_RUN = r"(?U)[\s\x1c-\x1f]+"
+# White space as Python's str.isspace() sees it (ASCII controls, the U+001C-U+001F
+# separators, NEL, no-break space and the Unicode space separators), as one explicit class:
+# cheaper to match than Java's Unicode-aware \s and equal to it plus the separators.
+WHITESPACE_CLASS = "[\\t\\n\\x0B\\f\\r\\x1c-\\x20\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]"
+_WHITESPACE_RUN = WHITESPACE_CLASS + "+"
 _CONTROL_CHARS = "[\\x00-\\x1f\\x7f-\\x9f]"
 
 
@@ -31,7 +33,7 @@ def null_read_tokens(c: Column, tokens=config.READ_NULL_TOKENS) -> Column:
 
 def trim_unicode(c: Column) -> Column:
     """Strip leading and trailing Unicode white space (tabs and no-break spaces too)."""
-    return F.regexp_replace(c, r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", "")
+    return F.regexp_replace(c, f"^{_WHITESPACE_RUN}|{_WHITESPACE_RUN}$", "")
 
 
 def collapse_whitespace(c: Column) -> Column:
