@@ -1,0 +1 @@
+"""Reusable DataFrame operators: market measures, competition, place summaries, spatial join."""

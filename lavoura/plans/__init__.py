@@ -1,0 +1 @@
+"""The jobs: one function per output table taking (spark, folder), and *_of variants taking DataFrames."""

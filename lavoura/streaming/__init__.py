@@ -1,0 +1 @@
+"""Incremental ingestion and summaries with Structured Streaming."""
