@@ -19,3 +19,9 @@ def money_br(c: Column) -> Column:
     """'R$ ' followed by the whole-number format; null gives '-'."""
     text = F.concat(F.lit("R$ "), F.translate(F.format_number(F.rint(c.cast("double")), 0), ",", "."))
     return F.coalesce(text, F.lit("-"))
+
+
+def percent_br(c: Column, places: int = 1) -> Column:
+    """Percentage with a decimal comma and '%': 12.34 -> '12,3%'; null gives '-'."""
+    text = F.translate(F.format_number(c.cast("double"), places), ",.", ".,")
+    return F.coalesce(F.concat(text, F.lit("%")), F.lit("-"))

@@ -17,10 +17,14 @@ from lavoura.functions.numbers import pct, round_half_even
 from lavoura.functions.wkb import point_wkb
 from lavoura.operators.locations import period_rows, place_summary
 from lavoura.operators.spatial import fitted_buckets, join_points_to_polygons
+from lavoura.operators.tables import resolve_column
 from lavoura.plans.coordinates import CLEAN_POINT_COLUMNS, point_rows
 from lavoura.session import checkpointed
 from lavoura.sources.tables import policy_rows, read_table
 
+# Candidate names of the municipality code column of a mesh, in order of preference.
+MESH_CODE_COLUMNS = ("cd_mun", "cd_mun7", "cd_geocmu", "codmun", "cod_mun")
+
 # Bucket edge for the municipal mesh when it has no polygon to size it from, in degrees,
 # and the boundary tolerance.
 MESH_BUCKET_DEGREES = 0.25
@@ -39,7 +43,8 @@ def mesh_buckets(mesh: DataFrame, bucket_size: float = MESH_BUCKET_DEGREES) -> t
     missing = mesh.where(F.col("srid").isNull()).limit(1).count()
     if missing:
         raise ValueError("municipal mesh has polygons without a CRS (srid)")
-    keyed = mesh.select(padded_municipality_code(F.col("cd_mun")).alias("codigo_municipio_malha"), "geometry")
+    code = resolve_column(mesh, list(MESH_CODE_COLUMNS))
+    keyed = mesh.select(padded_municipality_code(F.col(code)).alias("codigo_municipio_malha"), "geometry")
     return fitted_buckets(keyed, ["codigo_municipio_malha"], bucket_size)
 
 

@@ -144,3 +144,20 @@ def test_polyconic_origin_and_symmetry(spark):
     assert pts[1][1] == pytest.approx(pts[2][1], abs=1e-6)
     assert 10_000_000.0 - pts[3][1] == pytest.approx(2_212_366.25, abs=1.0)
     assert math.isclose(pts[3][0], 5e6, abs_tol=1e-6)
+
+
+def test_percent_display(spark):
+    assert _apply(spark, [12.34, 0.05, None], formatting.percent_br, "double") == ["12,3%", "0,1%", "-"]
+
+
+def test_table_operators(spark):
+    from lavoura.operators.tables import coerce_measures, keep_top_groups, resolve_column
+
+    df = spark.createDataFrame([("a", "1,5"), ("b", "x"), ("c", None), ("a", "2")], "CD_MUN string, v string")
+    assert resolve_column(df, ["cd_mun7", "cd_mun"]) == "CD_MUN"
+    with pytest.raises(ValueError):
+        resolve_column(df, ["codmun"])
+    coerced = coerce_measures(df, ["v", "w"]).orderBy("CD_MUN", "v").collect()
+    assert [(r["v"], r["w"]) for r in coerced] == [(0.0, 0.0), (2.0, 0.0), (0.0, 0.0), (0.0, 0.0)]
+    nums = spark.createDataFrame([("a", 5.0), ("a", 1.0), ("b", 3.0), ("c", 3.0), ("d", None)], "k string, v double")
+    assert sorted(r["k"] for r in keep_top_groups(nums, "k", "v", n=2).collect()) == ["a", "a", "b"]
