@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from lavoura.plans import grids, postal
-from lavoura.plans.sql import reference_sql
+from lavoura.plans import reference_sql
 
 TABLES = ("postcode_ranges", "municipalities", "states", "grid_cells")
 
