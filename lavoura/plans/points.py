@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lavoura.functions.codes import padded_municipality_code
-from lavoura.functions.geo import location_key
+from lavoura import config
+from lavoura.functions.geo import location_key, project
 from lavoura.functions.numbers import pct, round_half_even
 from lavoura.functions.wkb import point_wkb
 from lavoura.operators.locations import period_rows, place_summary
@@ -37,25 +38,37 @@ POINT_COLUMNS = (
 )
 
 
-def mesh_buckets(mesh: DataFrame, bucket_size: float = MESH_BUCKET_DEGREES) -> tuple[DataFrame, float]:
+def mesh_buckets(mesh: DataFrame, bucket_size: float = MESH_BUCKET_DEGREES) -> tuple[DataFrame, float, int]:
     """The municipal mesh keyed by its padded code, cut into buckets sized to a typical
-    municipality (`bucket_size` without polygons). A CRS is required."""
-    missing = mesh.where(F.col("srid").isNull()).limit(1).count()
-    if missing:
+    municipality (`bucket_size` without polygons), with its SRID.
+
+    A CRS is required and must be one system for the whole mesh (a few distinct values of
+    a fixed-size table are collected to check it). SIRGAS 2000 (4674) reads as WGS 84.
+    """
+    srids = [r["srid"] for r in mesh.select("srid").distinct().collect()]
+    if not srids or any(s is None for s in srids):
         raise ValueError("municipal mesh has polygons without a CRS (srid)")
+    if len(srids) > 1:
+        raise ValueError(f"municipal mesh mixes spatial reference systems: {sorted(srids)}")
     code = resolve_column(mesh, list(MESH_CODE_COLUMNS))
     keyed = mesh.select(padded_municipality_code(F.col(code)).alias("codigo_municipio_malha"), "geometry")
-    return fitted_buckets(keyed, ["codigo_municipio_malha"], bucket_size)
+    buckets, size = fitted_buckets(keyed, ["codigo_municipio_malha"], bucket_size)
+    return buckets, size, int(srids[0])
 
 
 def checked_points(raw: DataFrame, mesh: DataFrame) -> DataFrame:
-    """Valid-position rows joined to the mesh, with `aceito` marking accepted rows."""
+    """Valid-position rows joined to the mesh, with `aceito` marking accepted rows.
+
+    Points are projected into the mesh's CRS when it is not geographic.
+    """
     rows = point_rows(raw).where(F.col("coordenada_valida_brasil"))
-    buckets, size = mesh_buckets(mesh)
+    buckets, size, srid = mesh_buckets(mesh)
+    x, y = project(F.col("longitude"), F.col("latitude"), srid)
+    rows = rows.withColumn("_mx", x).withColumn("_my", y)
+    tolerance = MESH_EDGE_TOLERANCE if srid in config.GEOGRAPHIC_SRIDS else 1e-3
     joined = join_points_to_polygons(
-        rows, "longitude", "latitude", buckets, ["codigo_municipio_malha"],
-        size, how="left", tolerance=MESH_EDGE_TOLERANCE,
-    )
+        rows, "_mx", "_my", buckets, ["codigo_municipio_malha"], size, how="left", tolerance=tolerance,
+    ).drop("_mx", "_my")
     return joined.withColumn("aceito", F.col("codigo_municipio").eqNullSafe(F.col("codigo_municipio_malha")))
 
 
