@@ -14,3 +14,22 @@ Subpackages:
 
 __all__ = ["functions", "operators", "sources", "plans", "streaming"]
 
+
+
+def _ship_with_tasks() -> None:
+    """Send this package's Python code along with the tasks that use it.
+
+    Polygon decoding, file-head detection and point encoding run in Python on the
+    executors; pickling the package's functions by value lets those tasks run where the
+    package is not installed.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()
