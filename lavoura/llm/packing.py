@@ -178,10 +178,10 @@ class Packer:
                 self.hold(document, start, ids, total)
 
 
-def packed(docs: DataFrame, name: Column, rank_file: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def packed(docs: DataFrame, name: Column, ranks: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Pieces of all documents, each with the name, its token ids and its place in a sequence.
 
-    rank_file is the path of a .tiktoken rank file that every executor can read. Tokenising
+    ranks is the path of a .tiktoken rank file that every executor can read. Tokenising
     and packing need no shuffle: each task packs its own documents and leaves at most one
     sequence unfilled. A null or empty text is one closing token. Repeated rows are packed as
     documents of their own. No rows give no pieces.
@@ -189,7 +189,7 @@ def packed(docs: DataFrame, name: Column, rank_file: str, capacity: int = SEQUEN
     name_type = docs.select(name.alias("doc_id")).schema[0].dataType.simpleString()
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, packer = Tokens(rank_file), Packer(capacity, TaskContext.get().partitionId() << 40)
+        tokens, packer = Tokens(ranks), Packer(capacity, TaskContext.get().partitionId() << 40)
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         kind = None
 
@@ -217,8 +217,16 @@ def packed(docs: DataFrame, name: Column, rank_file: str, capacity: int = SEQUEN
     return docs.select(name.alias("doc_id"), "text").mapInArrow(pack, f"doc_id {name_type}, {PIECE_FIELDS}")
 
 
-def packed_pieces(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+def rank_file(tokenizer_folder: str | None = None) -> str:
+    return os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], RANK_FILE)
+
+
+def packed_documents(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """Pieces of the documents with their token ids; the folder defaults to TOKENIZER_DIR."""
+    return packed(docs, F.col("doc_id"), rank_file(tokenizer_folder))
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document's tokens lie in the packed sequences, with a checksum of each piece."""
-    rank_file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], RANK_FILE)
-    return packed(read(spark, folder, "documents"), F.col("doc_id"), rank_file).select(
+    return packed_documents(read(spark, folder, "documents")).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
