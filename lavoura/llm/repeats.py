@@ -109,7 +109,7 @@ def suffix_order(text: bytes) -> np.ndarray:
     """
     size = len(text)
     first = np.ndarray(size, ">u8", text + bytes(8), strides=(1,)).astype(np.uint64)
-    order = np.argsort(first, kind="stable")
+    order = np.argsort(first)
     new = np.append(True, first[order[1:]] != first[order[:-1]])
     compared = 8
     while True:
@@ -121,7 +121,7 @@ def suffix_order(text: bytes) -> np.ndarray:
             return order
         suffixes = order[tied]
         then = rank[np.minimum(suffixes + compared, size)]
-        now = np.lexsort((then, rank[suffixes]))
+        now = np.argsort(rank[suffixes] << 32 | then)
         order[tied] = suffixes[now]
         then = then[now]
         new[tied[1:]] |= then[1:] != then[:-1]
@@ -157,8 +157,13 @@ def common_prefixes(text: np.ndarray, before: np.ndarray, starts: np.ndarray, co
     return shared
 
 
-def first_documents(passages: list[bytes], documents: np.ndarray) -> list[np.ndarray]:
-    """For each passage, the smallest document holding the 50-byte string at each of its starts."""
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """starts[0], starts[0] + 1, ... (counts[0] numbers), then the same for the others."""
+    return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+
+
+def first_documents(passages: list[bytes], documents: np.ndarray) -> np.ndarray:
+    """The smallest document holding the 50-byte string at each start, passage after passage."""
     lengths = np.array([len(passage) + 1 for passage in passages], np.int64)
     starts, counts = np.cumsum(lengths) - lengths, lengths - LENGTH
     text = SEPARATOR.join(passages) + SEPARATOR
@@ -174,7 +179,44 @@ def first_documents(passages: list[bytes], documents: np.ndarray) -> list[np.nda
     heads = np.flatnonzero(shared[order] < LENGTH)
     firsts = np.empty(len(text), np.int64)
     firsts[order] = np.repeat(np.minimum.reduceat(documents[owner[order]], heads), np.diff(np.append(heads, len(order))))
-    return [firsts[start:start + count] for start, count in zip(starts, counts)]
+    return firsts[_ranges(starts, counts)]
+
+
+class Holders(NamedTuple):
+    """First documents along passages: steps[i] stretches of passage i, each from an offset on."""
+
+    steps: np.ndarray
+    offsets: np.ndarray
+    documents: np.ndarray
+
+
+def first_holders(anchors: np.ndarray, passages: list[bytes], documents: np.ndarray) -> Holders:
+    """first_documents of different passages, in stretches of equal documents.
+
+    Equal strings have equal anchors, so passages are compared a few megabytes at a time, and
+    the only passage of an anchor belongs to its own document throughout.
+    """
+    _, group, members = np.unique(anchors, return_inverse=True, return_counts=True)
+    lengths = np.array([len(passage) for passage in passages], np.int64)
+    contested = np.flatnonzero(members[group] > 1)
+    contested = contested[np.argsort(group[contested], kind="stable")]
+    alone = np.flatnonzero(members[group] == 1)
+    found = [(alone, np.zeros(len(alone), np.int64), documents[alone])]
+    before = np.cumsum(lengths[contested]) - lengths[contested]
+    opens = np.append(True, group[contested][1:] != group[contested][:-1])[:len(contested)]
+    part = np.maximum.accumulate(np.where(opens, before // GROUP_BYTES, 0))
+    for chosen in np.split(contested, np.flatnonzero(np.diff(part)) + 1) if len(contested) else ():
+        firsts = first_documents([passages[i] for i in chosen], documents[chosen])
+        counts = lengths[chosen] - LENGTH + 1
+        begin = np.cumsum(counts) - counts
+        change = np.append(True, firsts[1:] != firsts[:-1])
+        change[begin] = True
+        at = np.flatnonzero(change)
+        owner = np.searchsorted(begin, at, "right") - 1
+        found.append((chosen[owner], at - begin[owner], firsts[at]))
+    passage, offset, document = (np.concatenate(column) for column in zip(*found))
+    order = np.lexsort((offset, passage))
+    return Holders(np.bincount(passage, minlength=len(passages)), offset[order], document[order])
 
 
 def _table(columns: dict[str, tuple[list, pa.DataType]]) -> pa.Table:
@@ -189,48 +231,61 @@ def _dealt(keys: np.ndarray, targets: int) -> Iterator[tuple[int, np.ndarray]]:
     return ((i, order[ends[i]:ends[i + 1]]) for i in range(targets) if ends[i] < ends[i + 1])
 
 
+def _tags(anchors: np.ndarray) -> np.ndarray:
+    """Half of an anchor. Within a shard two anchors rarely share it, and then are merely looked at in vain."""
+    return (anchors >> np.uint64(32)).astype(np.uint32)
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) of every document; kept holds the remaining UTF-8 bytes.
 
     Null texts are empty. Rows that share a doc_id don't remove each other's bytes. Rows
     without a doc_id are left out. Texts are shuffled once and read from there three times.
     """
-    targets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = 4 * blocks
     texts = (
         docs.where(F.col("doc_id").isNotNull())
         .select(F.col("doc_id").cast("long"), F.col("text").cast("binary"),
-                F.pmod(F.xxhash64("doc_id"), F.lit(targets)).cast("int").alias("block"))
-        .repartition(targets // 4, "block")
+                F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"))
+        .repartition(blocks, "block")
     )
 
     def anchors(table: pa.Table) -> pa.Table:
         finder = Finder()
         found = [np.unique(finder.passages(text, lengths).anchor) for _, text, lengths in _groups(table)]
         found = np.unique(np.concatenate(found))
-        dealt = list(_dealt(found, targets))
+        dealt = list(_dealt(found, shards))
         return _table({
             "shard": ([i for i, _ in dealt], pa.int32()), "block": ([table.column("block")[0].as_py()] * len(dealt), pa.int32()),
-            "anchors": ([found[at].tobytes() for _, at in dealt], pa.binary())})
+            "anchors": ([np.unique(_tags(found[at])).tobytes() for _, at in dealt], pa.binary())})
 
     def shared_anchors(table: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(part, np.uint64) for part in table.column("anchors").to_pylist()]
+        parts = [np.frombuffer(part, np.uint32) for part in table.column("anchors").to_pylist()]
         values, counts = np.unique(np.concatenate(parts), return_counts=True)
         values = values[counts > 1]
         return _table({"block": (table.column("block").to_pylist(), pa.int32()),
+                       "shard": (table.column("shard").to_pylist(), pa.int32()),
                        "anchors": ([part[_in(part, values)].tobytes() for part in parts], pa.binary())})
 
     def passages(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not table.num_rows:
-            return _table(dict(zip(("shard", "block", "contents", "firsts", "lasts", "sizes", "texts"),
-                                   [([], pa.int32())] * 2 + [([], pa.binary())] * 5)))
+            return _table(dict(zip(("shard", "block", "anchors", "contents", "firsts", "lasts", "sizes", "texts"),
+                                   [([], pa.int32())] * 2 + [([], pa.binary())] * 6)))
         finder = Finder()
-        elsewhere = np.sort(np.frombuffer(b"".join(answers.column("anchors").to_pylist()), np.uint64))
+        place = lambda shard, tags: np.uint64(shard << 32) | tags.astype(np.uint64)
+        places = lambda anchors: (anchors % np.uint64(shards) << np.uint64(32)) | _tags(anchors).astype(np.uint64)
+        elsewhere = np.sort(np.concatenate([np.empty(0, np.uint64), *(
+            place(shard, np.frombuffer(tags, np.uint32))
+            for shard, tags in zip(answers.column("shard").to_pylist(), answers.column("anchors").to_pylist()))]))
         groups = [(ids, text, finder.passages(text, lengths)) for ids, text, lengths in _groups(table)]
-        pairs = np.unique(np.stack([
-            np.concatenate([found.anchor for *_, found in groups]),
-            np.concatenate([ids[found.document] for ids, _, found in groups]).astype(np.int64).view(np.uint64)], 1), axis=0)
-        values, counts = np.unique(pairs[:, 0], return_counts=True)
-        wanted = np.union1d(elsewhere, values[counts > 1])
+        anchor = np.concatenate([found.anchor for *_, found in groups])
+        owner = np.concatenate([ids[found.document] for ids, _, found in groups])
+        order = np.argsort(anchor, kind="stable")
+        anchor, owner = anchor[order], owner[order]
+        again = (anchor[1:] == anchor[:-1]) & (owner[1:] != owner[:-1])
+        values = anchor[np.append(True, anchor[1:] != anchor[:-1])[:len(anchor)]]
+        wanted = np.union1d(anchor[1:][again], values[_in(places(values), elsewhere)])
         held = []
         for ids, text, found in groups:
             at = np.flatnonzero(_in(found.anchor, wanted))
@@ -243,15 +298,15 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                          [text[start:end + LENGTH - 1] for start, end in zip(found.start[chosen], found.end[chosen])]))
         anchor, content, first, last = (np.concatenate([part[i] for part in held]) for i in range(4))
         texts_ = [text for part in held for text in part[4]]
-        dealt = list(_dealt(anchor, targets))
+        dealt = list(_dealt(anchor, shards))
         packed = lambda values: ([values[at].tobytes() for _, at in dealt], pa.binary())
         return _table({
             "shard": ([i for i, _ in dealt], pa.int32()), "block": ([table.column("block")[0].as_py()] * len(dealt), pa.int32()),
-            "contents": packed(content), "firsts": packed(first), "lasts": packed(last),
+            "anchors": packed(_tags(anchor)), "contents": packed(content), "firsts": packed(first), "lasts": packed(last),
             "sizes": packed(np.array([len(text) for text in texts_], np.int64)),
             "texts": ([b"".join([texts_[i] for i in at]) for _, at in dealt], pa.binary())})
 
-    def first_holders(table: pa.Table) -> pa.Table:
+    def answers_of_shard(table: pa.Table) -> pa.Table:
         number = lambda name, kind: [np.frombuffer(part, kind) for part in table.column(name).to_pylist()]
         contents, lasts, sizes = number("contents", np.uint64), number("lasts", np.int64), number("sizes", np.int64)
         content, first, size = (np.concatenate(x) for x in (contents, number("firsts", np.int64), sizes))
@@ -259,18 +314,18 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         begin = np.cumsum(size) - size
         order = np.lexsort((first, content))
         head = order[np.append(True, content[order][1:] != content[order][:-1])]
-        found = first_documents([text[a:a + n] for a, n in zip(begin[head], size[head])], first[head])
-        known, lowest = content[head], np.array([holders.min() for holders in found])
-        changes = [np.flatnonzero(np.append(True, holders[1:] != holders[:-1])) for holders in found]
-        steps = np.array([len(change) for change in changes])
+        found = first_holders(
+            np.concatenate(number("anchors", np.uint32))[head], [text[a:a + n] for a, n in zip(begin[head], size[head])], first[head])
+        known, stretch = content[head], np.cumsum(found.steps) - found.steps
+        lowest = np.minimum.reduceat(found.documents, stretch)
         rows = []
         for block, own, last in zip(table.column("block").to_pylist(), contents, lasts):
             at = np.searchsorted(known, own)
-            at = np.unique(at[lowest[at] < last])
+            at = at[lowest[at] < last]
             if len(at):
-                rows.append((block, known[at].tobytes(), steps[at].tobytes(),
-                             np.concatenate([changes[i] for i in at]).tobytes(),
-                             np.concatenate([found[i][changes[i]] for i in at]).tobytes()))
+                places = _ranges(stretch[at], found.steps[at])
+                rows.append((block, known[at].tobytes(), found.steps[at].tobytes(),
+                             found.offsets[places].tobytes(), found.documents[places].tobytes()))
         return _table({name: (list(column), kind) for name, column, kind in zip(
             ("block", "contents", "steps", "offsets", "holders"), zip(*rows) if rows else [()] * 5,
             [pa.int32()] + [pa.binary()] * 4)})
@@ -310,11 +365,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             [pa.int64()] * 4 + [pa.binary()])})
 
     shared = texts.groupBy("block").applyInArrow(anchors, "shard int, block int, anchors binary") \
-        .groupBy("shard").applyInArrow(shared_anchors, "block int, anchors binary")
+        .groupBy("shard").applyInArrow(shared_anchors, "block int, shard int, anchors binary")
     found = texts.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
-        passages, "shard int, block int, contents binary, firsts binary, lasts binary, sizes binary, texts binary")
+        passages, "shard int, block int, anchors binary, contents binary, firsts binary, lasts binary, sizes binary, texts binary")
     holders = found.groupBy("shard").applyInArrow(
-        first_holders, "block int, contents binary, steps binary, offsets binary, holders binary")
+        answers_of_shard, "block int, contents binary, steps binary, offsets binary, holders binary")
     return texts.groupBy("block").cogroup(holders.groupBy("block")).applyInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
