@@ -115,7 +115,7 @@ def coarse_links(docs: DataFrame, words: int, percent: int) -> DataFrame:
     Every batch links its own documents first and passes on one document per mark, so a mark
     that a third of all documents have reaches its bucket once per batch.
     """
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, starts = Shingles(words), size_classes(percent, 1000)
