@@ -28,7 +28,7 @@ from lavoura.session import checkpointed
 
 # Documents of a coarse class that are searched in one piece; larger classes go in pairs of blocks.
 BLOCK = 2000
-COUNT_GROUPS = 256
+COUNT_GROUPS = 128
 LEAF = 32
 
 _MASK = (1 << 64) - 1
@@ -156,8 +156,8 @@ class CountTree:
 
     def __init__(self, sets: list[np.ndarray]):
         self.sizes = np.array([len(own) for own in sets])
-        self.points = np.stack([np.bincount((own >> np.uint64(56)).astype(np.int64), minlength=COUNT_GROUPS) for own in sets])
-        self.points = self.points.astype(np.int32)
+        self.points = np.stack([np.bincount((own >> np.uint64(57)).astype(np.int64), minlength=COUNT_GROUPS) for own in sets])
+        self.points = self.points.astype(np.uint16 if self.sizes.max() < 1 << 16 else np.uint32)
         self.order = np.lexsort((*self.points.T[:4], self.sizes))
         starts = np.arange(0, len(sets), LEAF)
         self.leaves = [self.order[start:start + LEAF] for start in starts]
@@ -167,12 +167,12 @@ class CountTree:
     def near(self, point: int, percent: int) -> np.ndarray:
         """Points whose overlap with the given one, bounded by summed minima, can reach the threshold."""
         counts, size = self.points[point], self.sizes[point]
-        reach = np.minimum(self.tops, counts).sum(1)
+        reach = np.minimum(self.tops, counts).sum(1, np.int64)
         open_leaves = np.flatnonzero((100 + percent) * reach >= percent * (size + self.least))
         if not len(open_leaves):
             return open_leaves
         found = np.concatenate([self.leaves[leaf] for leaf in open_leaves])
-        reach = np.minimum(self.points[found], counts).sum(1)
+        reach = np.minimum(self.points[found], counts).sum(1, np.int64)
         return found[(100 + percent) * reach >= percent * (size + self.sizes[found])]
 
 
@@ -198,29 +198,34 @@ def spanning_links(ids: np.ndarray, sets: list[np.ndarray], sides: np.ndarray, p
 
 
 def verified_links(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
-    """Spanning links (a, b) inside the coarse classes of members (doc_id, component).
+    """Spanning links (a, b) inside the coarse classes of members (doc_id, n_shingles, component).
 
-    Small classes share tasks. A class above BLOCK documents is dealt into blocks, and every
-    pair of blocks is a task of its own, so no task holds more than two blocks of one class.
+    Linked documents are of the same or of neighbouring size classes, so each goes to its own
+    and the next one, and a coarse class is searched by size class. Small groups share tasks.
+    A group above BLOCK documents is dealt into blocks, and every pair of blocks is a task of
+    its own, so no task holds more than two blocks of one group.
     """
     tasks = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    starts = F.array(*(F.lit(start) for start in size_classes(percent, 10**9)))
+    own = F.size(F.filter(starts, lambda start: start <= F.col("n_shingles")))
+    group = ["component", "level"]
+    members = members.withColumn("own", own).withColumn("level", F.explode(F.array("own", F.col("own") + 1))).drop("own")
+    sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     pair = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
         F.least("block", other).alias("i"), F.greatest("block", other).alias("j")))
     dealt = (
-        members.join(sizes, "component")
+        members.join(sizes, group).withColumn("part", F.xxhash64(*group))
         .withColumn("blocks", F.when(F.col("n") <= BLOCK, 1).otherwise(F.ceil(2 * F.col("n") / BLOCK)).cast("int"))
         .withColumn("block", block).withColumn("pair", F.explode(pair))
-        .withColumn("task", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(tasks)))
-                    .otherwise(F.xxhash64("component", "pair")))
-        .select("doc_id", "component", "block", "task")
+        .withColumn("task", F.when(F.col("blocks") == 1, F.pmod("part", F.lit(tasks))).otherwise(F.xxhash64("part", "pair")))
+        .select("doc_id", "part", "block", "task")
     )
 
     def search(table: pa.Table) -> pa.Table:
         shingles, links = Shingles(words), []
-        table = table.sort_by("component")
-        groups = table.column("component").to_numpy()
+        table = table.sort_by("part")
+        groups = table.column("part").to_numpy()
         cuts = np.flatnonzero(np.append(True, groups[1:] != groups[:-1]))
         for start, end in zip(cuts, np.append(cuts[1:], len(groups))):
             part = table.slice(start, end - start)
@@ -258,7 +263,7 @@ def classes(docs: DataFrame, words: int, percent: int) -> DataFrame:
     sets = checkpointed(sets.join(copies, same, "left").select(
         "doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")))
     coarse = connected(coarse_links(docs, words, percent)).select(F.col("node").alias("doc_id"), "component")
-    members = checkpointed(coarse.join(sets.where("doc_id = first_id").select("doc_id"), "doc_id"))
+    members = checkpointed(coarse.join(sets.where("doc_id = first_id").select("doc_id", "n_shingles"), "doc_id"))
     linked = connected(verified_links(docs, members, words, percent)).select(
         F.col("node").alias("first_id"), F.col("component").alias("linked_id"))
     return sets.join(linked, "first_id", "left").select(
