@@ -13,6 +13,7 @@ from collections import Counter
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lavoura.llm.words import read
 from lavoura.session import checkpointed
@@ -24,7 +25,7 @@ MAX_HOST_FAILURE_RATE = 0.5
 _SPACE = b" \t\n\x0b\x0c\r"
 _CONTINUATION = bytes(range(0x80, 0xC0))
 _SYMBOLS = b"#*$%&|<>"
-_MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def _repeated_words(words: list[bytes]) -> int:
@@ -53,12 +54,11 @@ def _measure(text: bytes) -> tuple[int, int, int, int, int]:
     )
 
 
-@F.arrow_udf(_MEASURES)
+@F.arrow_udf(T.StructType([T.StructField(name, T.LongType()) for name in _MEASURES]))
 def text_measures(texts: pa.Array) -> pa.Array:
     """Word and repetition counts of UTF-8 texts; all zero for a null text."""
     rows = (_measure(text.as_py() or b"") for text in texts)
-    names = [part.split()[0] for part in _MEASURES.split(",")]
-    return pa.array([dict(zip(names, row)) for row in rows], pa.struct([(name, pa.int64()) for name in names]))
+    return pa.array([dict(zip(_MEASURES, row)) for row in rows], pa.struct([(name, pa.int64()) for name in _MEASURES]))
 
 
 def host_of(source: Column) -> Column:

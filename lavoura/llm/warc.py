@@ -13,7 +13,6 @@ import base64
 import gzip
 import hashlib
 import io
-import zlib
 from collections.abc import Iterable, Iterator
 from urllib.parse import quote
 
@@ -21,6 +20,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lavoura.llm.words import read
 from lavoura.session import scratch_folder
@@ -34,9 +34,6 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 RECORD_FIELDS = (
     "record_id string, record_type string, target_uri string, refers_to string, origin_id string, "
     "segment_number int, total_length long, declared_digest string, block binary")
-PAYLOAD_FIELDS = (
-    "record_id string, record_type string, target_uri string, refers_to string, declared_digest string, "
-    "complete boolean, payload binary, payload_digest string")
 
 
 def payload_digest(payload: bytes) -> str:
@@ -186,7 +183,7 @@ def http_payload(block: bytes) -> bytes:
         at = end + 4 + size
 
 
-@F.arrow_udf("payload binary, payload_digest string")
+@F.arrow_udf(T.StructType([T.StructField("payload", T.BinaryType()), T.StructField("payload_digest", T.StringType())]))
 def decoded(blocks: pa.Array) -> pa.Array:
     """Payload and SHA-1 of HTTP blocks; null for null."""
     rows = []
