@@ -80,10 +80,13 @@ def pct(num: Column, den: Column) -> Column:
 def zsum(c: Column) -> Column:
     """Sum where a null adds 0; exact decimal accumulation, returned as double.
 
-    Summing decimals makes totals independent of row order and partitioning, so the
-    same input always gives the same double.
+    Summing decimals makes totals independent of row order and partitioning. What a decimal
+    with six places can't hold (huge values, tiny fractions) is summed as double beside it;
+    for amounts of money that part is 0.
     """
-    return F.sum(F.coalesce(c.try_cast("decimal(38,6)"), F.lit(0).cast("decimal(38,6)"))).cast("double")
+    exact = F.coalesce(c.try_cast("decimal(38,6)"), F.lit(0).cast("decimal(38,6)"))
+    rest = F.coalesce(c.cast("double") - exact.cast("double"), F.lit(0.0))
+    return F.sum(exact).cast("double") + F.sum(rest)
 
 
 def count_true(c: Column) -> Column:

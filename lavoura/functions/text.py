@@ -7,7 +7,7 @@ run inside whole-stage code generation with no Python on the executors.
 from __future__ import annotations
 
 import unicodedata
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -78,7 +78,7 @@ def _accent_table() -> tuple[str, str]:
 
     Built from unicodedata for the Latin ranges (U+00A0-U+02FF, U+1E00-U+1EFF), which
     cover Portuguese and other Latin-script names; characters whose decomposition is
-    more than one character (ligatures, fractions) are left unchanged.
+    more than one character (ligatures, fractions) are in _long_decompositions.
     """
     src, dst = [], []
     for cp in list(range(0x00A0, 0x0300)) + list(range(0x1E00, 0x1F00)):
@@ -90,10 +90,21 @@ def _accent_table() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
+@lru_cache(maxsize=1)
+def _long_decompositions() -> dict[str, str]:
+    """Latin characters that decompose into several, such as one half into 1, fraction slash, 2."""
+    parts = {chr(cp): "".join(x for x in unicodedata.normalize("NFKD", chr(cp)) if not unicodedata.combining(x))
+             for cp in range(0x00A0, 0x0300)}
+    return {ch: base for ch, base in parts.items() if len(base) > 1}
+
+
 def strip_accents(c: Column) -> Column:
-    """NFKD-like folding: decompose Latin letters (ª to a, ç to c, ...) and drop combining marks."""
+    """NFKD folding of Latin text: decompose characters (ª to a, ç to c, ...) and drop combining marks."""
     src, dst = _accent_table()
-    return F.regexp_replace(F.translate(c, src, dst), r"\p{M}+", "")
+    several = _long_decompositions()
+    spelled = reduce(lambda text, item: F.replace(text, F.lit(item[0]), F.lit(item[1])), several.items(), c)
+    whole = F.when(c.rlike(f"[{''.join(several)}]"), spelled).otherwise(c)
+    return F.regexp_replace(F.translate(whole, src, dst), r"\p{M}+", "")
 
 
 def slug(c: Column) -> Column:
@@ -106,7 +117,6 @@ def slug(c: Column) -> Column:
 def name_match_key(c: Column) -> Column:
     """City-name key: upper-case, fold accents, non [A-Z0-9] runs to one space, trim; null to ''."""
     t = strip_accents(F.upper(F.coalesce(c, F.lit(""))))
-    t = F.upper(t)
     t = F.regexp_replace(t, "[^A-Z0-9]+", " ")
     return F.trim(t)
 

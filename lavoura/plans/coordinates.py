@@ -182,10 +182,11 @@ def coordinate_samples_of(raw: DataFrame, per_group: int = 30) -> DataFrame:
         "latitude_decimal", "longitude_decimal", *[c for c in SAMPLE_RAW],
     )
     content = [F.col(c) for c in SAMPLE_COLUMNS if c not in ("amostra", "ano_apolice")]
-    # Two independent 64-bit hashes of the whole sample row: a 128-bit fingerprint.
+    # Hashes skip nulls, so the fingerprint also covers which fields are null.
+    nulls = [c.isNull() for c in content]
     fp = rows.select(
         "amostra", "ano_apolice", "source_file", "source_line",
-        F.xxhash64(*content).alias("_h1"), F.hash(*content).alias("_h2"),
+        F.xxhash64(*content, *nulls).alias("_h1"), F.hash(*content, *nulls).alias("_h2"),
         F.crc32(F.concat_ws("\u0001", *[F.coalesce(c.cast("string"), F.lit("\u0002")) for c in content])).alias("_h3"),
     )
     first = fp.groupBy("amostra", "ano_apolice", "_h1", "_h2", "_h3").agg(

@@ -193,7 +193,7 @@ def top_cells_of(cell_summary: DataFrame, n: int = 10, grade: str = config.REPOR
 
 
 def top_cells(spark: SparkSession, folder: str) -> DataFrame:
-    return top_cells_of(ReportInputs(spark, folder).cell_summary)
+    return top_cells_of(grids.cell_summary_of(*grids._located(spark, folder)))
 
 
 def crop_insurer_pivot_of(insurers: DataFrame, highlighted=config.REPORT_CROPS, max_crops: int = 6,
