@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from lavoura.functions.wkb import polygon_rings
-from lavoura.sources.tables import spread_over_cores
 
 EDGE_TYPE = StructType([
     StructField("x1", DoubleType()), StructField("y1", DoubleType()),
@@ -70,7 +69,9 @@ def polygon_edges(polygons: DataFrame, keys: list[str], geometry: str = "geometr
                     out[c].append(values)
             yield pd.DataFrame(out, columns=[f.name for f in schema.fields])
 
-    decoded = spread_over_cores(polygons.select(*keys, geometry)).mapInPandas(decode, schema)
+    # Polygon tables are small files of much work per row, so they are dealt over all cores.
+    cores = polygons.sparkSession.sparkContext.defaultParallelism
+    decoded = polygons.select(*keys, geometry).repartition(cores).mapInPandas(decode, schema)
     edges = F.arrays_zip(*[F.col(c) for c in coords])
     return decoded.select(
         *keys,

@@ -17,7 +17,7 @@ from lavoura.plans.audits import YEAR_STATE_SUMS, year_state_ratios
 from lavoura.plans.base import build_base, read_policy_base
 from lavoura.functions.numbers import count_true, zsum
 from lavoura.session import configure, scratch_folder
-from lavoura.sources.tables import POLICY_TEXT_COLUMNS, table_path, with_read_nulls
+from lavoura.sources.tables import POLICY_TEXT_COLUMNS, with_read_nulls
 
 STREAM_COMPARED = (
     "arquivo_origem", "linha_origem", "ano_apolice", "id_apolice_anon", "seguradora", "uf",
@@ -26,6 +26,9 @@ STREAM_COMPARED = (
 )
 
 
+# As a pattern, the path may be a single file as well as a folder of files.
+POLICY_ROWS = "{folder}/{{policy_rows.parquet}}"
+
 POLICY_ROW_SCHEMA = StructType(
     [StructField("source_file", StringType()), StructField("source_line", LongType())]
     + [StructField(c, StringType()) for c in POLICY_TEXT_COLUMNS]
@@ -36,7 +39,7 @@ def landed_row_stream(spark: SparkSession, folder: str, pattern: str = "*.parque
                       files_per_batch: int | None = None) -> DataFrame:
     """Landed policy rows as a stream: every new Parquet file in `folder` matching `pattern`.
 
-    `folder` may also be a single Parquet file.
+    `folder` may also be a path pattern.
 
     The layout is fixed (file, line and the text columns), so no schema is inferred;
     columns a file lacks read as null.
@@ -58,7 +61,7 @@ def start_policy_base_stream(rows: DataFrame, base_path: str, checkpoint: str, o
 def stream_policy_base(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest all landed rows available now into a fresh base and return the base."""
     run = scratch_folder(spark, "policy-base-stream")
-    rows = landed_row_stream(spark, table_path(folder, "policy_rows"))
+    rows = landed_row_stream(spark, POLICY_ROWS.format(folder=folder.rstrip("/")))
     query = start_policy_base_stream(rows, f"{run}/base", f"{run}/checkpoint")
     query.awaitTermination()
     return read_policy_base(spark, f"{run}/base").select(*STREAM_COMPARED)
@@ -89,7 +92,7 @@ def start_year_state_stream(rows: DataFrame, summary_path: str, checkpoint: str,
 def stream_year_state_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Run the summary stream over all rows available now and return the current summary."""
     run = scratch_folder(spark, "year-state-stream")
-    rows = landed_row_stream(spark, table_path(folder, "policy_rows"))
+    rows = landed_row_stream(spark, POLICY_ROWS.format(folder=folder.rstrip("/")))
     query = start_year_state_stream(rows, f"{run}/summary", f"{run}/checkpoint")
     query.awaitTermination()
     return year_state_ratios(spark.read.parquet(f"{run}/summary"))
