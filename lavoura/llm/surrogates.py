@@ -33,6 +33,10 @@ _PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\b\d{3}[ .-])\d{3}[ .-]\d{4}\b"
 _CARD = r"\b(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})\b"
 PATTERN = "|".join((_EMAIL, _NAME, _CREDENTIAL, _KEY, _ADDRESS, _PHONE, _CARD))
 
+# Signs of which every match of PATTERN has at least one; most texts have none and need no closer look.
+_SIGN = r"[0-9@=:]"
+_WORD_SIGN = rf"\b(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)}|AKIA|[a-f]{{32}})"
+
 # Letters that stand-ins are made of: (letters to replace, letters to draw from).
 _ALPHABETS = (
     ("0-9", "0123456789"), ("a-z", "abcdefghijklmnopqrstuvwxyz"), ("A-Z", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
@@ -172,7 +176,8 @@ def with_stand_ins(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
     they are. Repeated rows, and null ids, are replaced alike. 13 to 19 digits count as a card
     number only if their check digit is right.
     """
-    suspect = F.coalesce(F.col("text").rlike(PATTERN), F.lit(False))
+    text = F.col("text")
+    suspect = F.coalesce((text.rlike(_SIGN) | text.rlike(_WORD_SIGN)) & text.rlike(PATTERN), F.lit(False))
     touched = docs.where(suspect)
     found = checkpointed(touched.select(
         F.col("doc_id").alias("found_in"), F.explode(F.array_distinct(mentions(F.col("text")))).alias("mention")))
