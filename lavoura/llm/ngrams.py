@@ -99,14 +99,22 @@ def group_marks(shingles: np.ndarray, percent: int, starts: list[int]) -> np.nda
     return np.concatenate(marks) if marks else np.empty(0, np.uint64)
 
 
-def _links_to_lowest(marks: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per distinct mark the lowest id, and the distinct links (id, lowest id) of the others."""
-    order = np.lexsort((ids, marks))
-    marks, ids = marks[order], ids[order]
-    first = np.flatnonzero(np.append(True, marks[1:] != marks[:-1])) if len(marks) else np.empty(0, np.int64)
-    lowest = np.repeat(ids[first], np.diff(np.append(first, len(ids))))
-    links = np.stack([ids, lowest], 1)[ids != lowest]
-    return marks[first], ids[first], np.unique(links, axis=0) if len(links) else links
+def links_by_mark(marks: np.ndarray, firsts: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of one document per distinct mark, and links (id, that document's id) of others.
+
+    firsts has the smallest mark of every row's document. Documents with the same one are linked
+    where that mark is looked at, so under a larger mark only one of them gets a link. That keeps
+    the links of near copies few, however many marks they share and buckets look at them.
+    """
+    order = np.lexsort((ids, firsts, marks))
+    marks, firsts, ids = marks[order], firsts[order], ids[order]
+    new = np.ones(len(marks), bool)
+    new[1:] = marks[1:] != marks[:-1]
+    linked = new | (firsts == marks)
+    linked[1:] |= firsts[1:] != firsts[:-1]
+    leaders = np.flatnonzero(new)
+    leader = np.repeat(ids[leaders], np.diff(np.append(leaders, len(ids))))
+    return order[leaders], np.unique(np.stack([ids, leader], 1)[linked & (ids != leader)], axis=0)
 
 
 def coarse_links(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -116,39 +124,42 @@ def coarse_links(docs: DataFrame, words: int, percent: int) -> DataFrame:
     that a third of all documents have reaches its bucket once per batch.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    names = ["bucket", "marks", "firsts", "ids"]
 
     def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, starts = Shingles(words), size_classes(percent, 1000)
         for batch in batches:
-            found, names = [], batch.column("doc_id").to_numpy()
+            found = [np.empty(0, np.uint64)]
             for text in batch.column("text"):
                 own = shingles.of(text.as_py())
                 if len(own) * 200 // percent >= starts[-2]:
                     starts = size_classes(percent, 4 * len(own))
                 found.append(group_marks(own, percent, starts))
-            marks, ids, links = _links_to_lowest(
-                np.concatenate(found) if found else np.empty(0, np.uint64), np.repeat(names, [len(x) for x in found]))
-            order = np.argsort(marks % np.uint64(buckets), kind="stable")
-            marks, ids = marks[order], ids[order]
-            ends = np.searchsorted(marks % np.uint64(buckets), np.arange(buckets + 1, dtype=np.uint64))
-            used = [i for i in range(buckets) if ends[i] < ends[i + 1]]
-            rows = [(i, marks[ends[i]:ends[i + 1]].tobytes(), ids[ends[i]:ends[i + 1]].tobytes()) for i in used]
+            counts = [len(own) for own in found[1:]]
+            marks, ids = np.concatenate(found), np.repeat(batch.column("doc_id").to_numpy(), counts)
+            firsts = np.repeat(np.array([own.min() if len(own) else 0 for own in found[1:]], np.uint64), counts)
+            kept, links = links_by_mark(marks, firsts, ids)
+            kept = kept[np.argsort(marks[kept] % np.uint64(buckets), kind="stable")]
+            ends = np.searchsorted(marks[kept] % np.uint64(buckets), np.arange(buckets + 1, dtype=np.uint64))
+            rows = [(i, *(column[kept[start:end]].tobytes() for column in (marks, firsts, ids)))
+                    for i, (start, end) in enumerate(zip(ends, ends[1:])) if start < end]
             if len(links):
-                rows.append((int(links[0, 0]) % buckets, b"", links.astype(np.int64).tobytes()))
+                rows.append((int(links[0, 0]) % buckets, b"", b"", links.astype(np.int64).tobytes()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, kind) for column, kind in zip(
-                    zip(*rows) if rows else [()] * 3, (pa.int32(), pa.binary(), pa.binary()))], ["bucket", "marks", "ids"])
+                    zip(*rows) if rows else [()] * 4, (pa.int32(), *[pa.binary()] * 3))], names)
 
     def link(table: pa.Table) -> pa.Table:
-        pairs = list(zip(table.column("marks").to_pylist(), table.column("ids").to_pylist()))
-        marks = np.frombuffer(b"".join(marks for marks, _ in pairs), np.uint64)
-        ids = np.frombuffer(b"".join(ids for marks, ids in pairs if marks), np.int64)
-        known = np.frombuffer(b"".join(ids for marks, ids in pairs if not marks), np.int64).reshape(-1, 2)
-        links = np.concatenate([known, _links_to_lowest(marks, ids)[2]])
+        rows = list(zip(*(table.column(name).to_pylist() for name in names[1:])))
+        marks, firsts = (np.frombuffer(b"".join(row[i] for row in rows), np.uint64) for i in (0, 1))
+        ids = np.frombuffer(b"".join(ids for marks, _, ids in rows if marks), np.int64)
+        known = np.frombuffer(b"".join(ids for marks, _, ids in rows if not marks), np.int64).reshape(-1, 2)
+        links = np.concatenate([known, links_by_mark(marks, firsts, ids)[1]])
         return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
     rows = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return rows.mapInArrow(mark, "bucket int, marks binary, ids binary").groupBy("bucket").applyInArrow(link, "a long, b long")
+    return rows.mapInArrow(mark, "bucket int, marks binary, firsts binary, ids binary").groupBy("bucket").applyInArrow(
+        link, "a long, b long")
 
 
 class CountTree:
