@@ -16,7 +16,7 @@ from lavoura.functions.codes import file_period, municipality_code
 from lavoura.functions.dates import date_from_text, date_text, parse_date
 from lavoura.functions.numbers import number_from_text, number_text, parse_number, to_whole_year
 from lavoura.functions.text import clean_text, extract_state
-from lavoura.sources.tables import policy_rows
+from lavoura.sources.tables import policy_rows, with_read_nulls
 
 TEXT_FIELDS = (
     ("seguradora", "nm_razao_social"),
@@ -259,8 +259,8 @@ def build_policy_base(spark: SparkSession, folder: str) -> DataFrame:
 def write_policy_base(base: DataFrame, path: str) -> None:
     """Write the base as Parquet partitioned by policy year, replacing earlier output.
 
-    The overwrite is committed atomically at job end by Spark's file commit protocol, so a
-    rerun after a stop neither loses nor doubles rows. Fails when the base is empty.
+    Spark removes the earlier output before the job starts, so readers find nothing meanwhile;
+    a rerun after a stop neither loses nor doubles rows. Fails when the base is empty.
     """
     if base.isEmpty():
         raise ValueError("no landed policy rows to build the base from")
@@ -268,7 +268,6 @@ def write_policy_base(base: DataFrame, path: str) -> None:
 
 
 def read_policy_base(spark: SparkSession, path: str) -> DataFrame:
-    """A written base, with the partition column read back as bigint and columns in order."""
-    written = spark.read.parquet(path)
-    return written.select(*[F.col(c).cast("bigint").alias(c) if c == "ano_apolice" else F.col(c)
-                            for c in BASE_COLUMNS if c in written.columns])
+    """A written base with all its columns, read by name; a column that a part lacks is null there."""
+    no_rows = spark.createDataFrame([], "source_file string, source_line bigint")
+    return spark.read.schema(build_base(with_read_nulls(no_rows)).schema).parquet(path).select(*BASE_COLUMNS)

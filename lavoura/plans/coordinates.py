@@ -49,9 +49,11 @@ POINT_MONEY = (
 DECIMAL_FIELDS = (("latitude_decimal", "nr_decimal_latitude"), ("longitude_decimal", "nr_decimal_longitude"))
 
 
-def point_rows(raw: DataFrame) -> DataFrame:
+def point_rows(raw: DataFrame, *columns: str) -> DataFrame:
     """Cleaned fields and resolved coordinates of every spatial-year row, in one table.
 
+    With columns given, only those are built, and only their sources are read.
+
     Two narrow projections (first parsing steps, then values) with no shuffle; both the
     field-cleaning and the coordinate-resolution jobs select from it.
     """
@@ -77,13 +79,14 @@ def point_rows(raw: DataFrame) -> DataFrame:
     )
     stage3 = stage3.withColumn("coord_dms_valida", in_envelope(F.col("latitude_dms"), F.col("longitude_dms")))
     dec, dms = F.col("coord_decimal_valida"), F.col("coord_dms_valida")
-    return derived_columns_barrier(stage3.select(
+    resolved = stage3.select(
         "*",
         F.when(dec, F.col("latitude_decimal")).otherwise(F.col("latitude_dms")).alias("latitude"),
         F.when(dec, F.col("longitude_decimal")).otherwise(F.col("longitude_dms")).alias("longitude"),
         F.when(dec, F.lit("DECIMAL")).when(dms, F.lit("DMS")).otherwise(F.lit("SEM_COORDENADA_VALIDA")).alias("fonte_coordenada"),
         (dec | dms).alias("coordenada_valida_brasil"),
-    ))
+    )
+    return derived_columns_barrier(resolved.select(*columns) if columns else resolved)
 
 
 CLEAN_POINT_COLUMNS = (
@@ -99,11 +102,11 @@ RESOLVED_COLUMNS = (
 
 
 def clean_point_fields(spark: SparkSession, folder: str) -> DataFrame:
-    return point_rows(policy_rows(spark, folder)).select(*CLEAN_POINT_COLUMNS)
+    return point_rows(policy_rows(spark, folder), *CLEAN_POINT_COLUMNS)
 
 
 def resolve_coordinates(spark: SparkSession, folder: str) -> DataFrame:
-    return point_rows(policy_rows(spark, folder)).select(*RESOLVED_COLUMNS)
+    return point_rows(policy_rows(spark, folder), *RESOLVED_COLUMNS)
 
 
 AUDIT_COUNTS = (
@@ -113,7 +116,8 @@ AUDIT_COUNTS = (
 )
 
 
-def _audit_rows(raw: DataFrame) -> DataFrame:
+def _audit_rows(raw: DataFrame, *columns: str) -> DataFrame:
+    """Year, decimal coordinates and checks of every spatial-year row, with further raw columns."""
     rows = spatial_rows(raw)
     lat = parse_number(F.col("nr_decimal_latitude"))
     lon = parse_number(F.col("nr_decimal_longitude"))
@@ -130,7 +134,7 @@ def _audit_rows(raw: DataFrame) -> DataFrame:
         F.col("longitude").isNotNull().alias("tem_longitude_texto"),
         (F.col("nr_grau_lat").isNotNull() & F.col("nr_min_lat").isNotNull() & F.col("nr_seg_lat").isNotNull()).alias("tem_dms_latitude"),
         (F.col("nr_grau_long").isNotNull() & F.col("nr_min_long").isNotNull() & F.col("nr_seg_long").isNotNull()).alias("tem_dms_longitude"),
-    ))
+    ).select("_year", "latitude_decimal", "longitude_decimal", *AUDIT_COUNTS, *columns))
 
 
 def coordinate_audit_of(raw: DataFrame) -> DataFrame:
@@ -170,7 +174,10 @@ def coordinate_samples_of(raw: DataFrame, per_group: int = 30) -> DataFrame:
     (Spark limits each group before the shuffle). The chosen positions, a bounded set,
     are joined back by broadcast to fetch the full rows.
     """
-    rows = _audit_rows(raw).where(F.col("coord_decimal_preenchida"))
+    rows = _audit_rows(
+        raw, "source_file", "source_line", "sg_uf_propriedade", "nm_municipio_propriedade", "nm_cultura_global",
+        "nm_razao_social", *SAMPLE_RAW,
+    ).where(F.col("coord_decimal_preenchida"))
     rows = rows.select(
         "source_file", "source_line",
         F.when(F.col("coord_decimal_valida_brasil"), F.lit("VALIDA")).otherwise(F.lit("INVALIDA")).alias("amostra"),

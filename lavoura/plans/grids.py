@@ -246,8 +246,12 @@ def crop_layers(located: DataFrame, grids: DataFrame, canonical: bool,
     return crop_out, insurer_out
 
 
-def _located(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def _located(spark: SparkSession, folder: str, grade: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Located points and grid cells, of all grids or of one; every grid must be valid."""
     points, grids = _inputs(spark, folder)
+    if grade:
+        require_valid_grids(grids)
+        grids = grids.where(F.col("grade") == grade)
     return points_in_cells(points, grids), grids
 
 

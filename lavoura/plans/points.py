@@ -121,7 +121,7 @@ def rejected_samples(spark: SparkSession, folder: str) -> DataFrame:
 
 def point_funnel_of(raw: DataFrame, mesh: DataFrame) -> DataFrame:
     """Rows surviving each geolocation step per spatial year."""
-    rows = point_rows(raw)
+    rows = point_rows(raw, "ano_apolice", "coord_decimal_valida", "coord_dms_valida", "coordenada_valida_brasil")
     steps = rows.groupBy("ano_apolice").agg(
         F.count(F.lit(1)).alias("registros_total"),
         F.count(F.when(F.col("coord_decimal_valida"), F.lit(1))).alias("coord_decimal_valida"),

@@ -108,7 +108,7 @@ class ReportInputs:
     """The canonical cumulative layers of the report grid and their re-aggregations."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        located, grid_cells = grids._located(spark, folder)
+        located, grid_cells = grids._located(spark, folder, config.REPORT_GRADE)
         crop, insurer = grids.crop_layers(located, grid_cells, canonical=True, full_grid_columns=False)
         self.cell_summary = grids.cell_summary_of(located, grid_cells)
         self.insurers = reaggregate_insurer_layer(insurer, grid_cells).select(*INSURER_REPORT_COLUMNS)

@@ -8,11 +8,14 @@ once and every layer, period, crop set and scenario is derived from them.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lavoura import config
-from lavoura.plans import audits, base, grids, markets, national, points, postal, territorial
+from lavoura.plans import audits, base, grids, markets, national, points, postal, profiling, territorial
 from lavoura.plans.report import reaggregate_crop_layer, reaggregate_insurer_layer
+from lavoura.session import checkpointed, scratch_folder
+from lavoura.sources.landed import file_dialects
 from lavoura.sources.sinks import write_csv, write_layers, write_parquet
 from lavoura.sources.tables import policy_rows, read_table
 
@@ -25,20 +28,75 @@ def run_policy_base(spark: SparkSession, folder: str, out: str) -> None:
     write_csv(audits.file_quality_of(written), f"{out}/file_quality", bom=True)
 
 
-def run_market_tables(spark: SparkSession, base_path: str, out: str) -> None:
-    """Municipal, national and territorial tables from a written base."""
-    b = base.read_policy_base(spark, base_path)
-    for name, fn in (("market_by_insurer", markets.market_by_insurer_of), ("market_by_crop", markets.market_by_crop_of),
-                     ("market_share", markets.market_share_of), ("municipality_year", territorial.municipality_year_of),
-                     ("municipality_leading_insurer", territorial.municipality_leading_insurer_of),
-                     ("municipality_leading_crop", territorial.municipality_leading_crop_of),
-                     ("territorial_overview", territorial.territorial_overview_of)):
-        write_parquet(fn(b), f"{out}/{name}")
-    write_csv(audits.negative_premiums_of(b), f"{out}/negative_premiums")
-    write_csv(territorial.municipality_ranking_of(b), f"{out}/municipality_ranking")
-    for name, fn in (("crop_ranking", national.crop_ranking_of), ("insurer_ranking", national.insurer_ranking_of),
-                     ("national_share", national.national_share_of)):
-        write_csv(fn(b), f"{out}/{name}", bom=True)
+# The market tables: (name, function of the base, format, byte-order mark).
+MARKET_TABLES = (
+    ("annual_coverage", audits.annual_coverage_of, "csv", True),
+    ("id_uniqueness", audits.id_uniqueness_of, "csv", True),
+    ("id_multiplicity", audits.id_multiplicity_of, "csv", True),
+    ("negative_premiums", audits.negative_premiums_of, "csv", False),
+    ("top_limits", audits.top_limits_of, "csv", False),
+    ("rate_profile", audits.rate_profile_of, "csv", True),
+    ("market_by_insurer", markets.market_by_insurer_of, "parquet", False),
+    ("market_by_crop", markets.market_by_crop_of, "parquet", False),
+    ("market_share", markets.market_share_of, "parquet", False),
+    ("market_leaders", markets.market_leaders_of, "parquet", False),
+    ("national_crop_summary", markets.national_crop_summary_of, "csv", False),
+    ("crop_ranking", national.crop_ranking_of, "csv", False),
+    ("year_crop_overview", national.year_crop_overview_of, "csv", False),
+    ("national_share", national.national_share_of, "csv", False),
+    ("insurer_ranking", national.insurer_ranking_of, "csv", False),
+    ("state_crop_overview", national.state_crop_overview_of, "csv", False),
+    ("municipality_year", territorial.municipality_year_of, "parquet", False),
+    ("municipality_leading_insurer", territorial.municipality_leading_insurer_of, "parquet", False),
+    ("municipality_leading_crop", territorial.municipality_leading_crop_of, "parquet", False),
+    ("territorial_overview", territorial.territorial_overview_of, "parquet", False),
+    ("municipality_ranking", territorial.municipality_ranking_of, "csv", False),
+    ("municipality_crop_ranking", territorial.municipality_crop_ranking_of, "csv", False),
+)
+
+
+def run_market_tables(spark: SparkSession, base_path: str, out: str) -> DataFrame:
+    """Write every audit, national and territorial table from a written base.
+
+    Returns the manifest: format, rows and total premium of each table, as read back.
+    The list of negative premiums grows with the base, so it may take several files.
+    """
+    b, manifest = base.read_policy_base(spark, base_path), None
+    for name, table_of, form, bom in MARKET_TABLES:
+        table, path = table_of(b), f"{out}/{name}"
+        if form == "csv":
+            write_csv(table, path, bom=bom, single_file=name != "negative_premiums")
+            written = spark.read.schema(table.schema).option("header", True).option("escape", '"').csv(path)
+        else:
+            write_parquet(table, path)
+            written = spark.read.schema(table.schema).parquet(path)
+        premium = F.lit(None).cast("double")
+        if "premio_liquido_total" in table.columns:
+            premium = F.coalesce(F.sum("premio_liquido_total"), F.lit(0.0))
+        line = written.agg(F.count(F.lit(1)).alias("linhas"), premium.alias("premio_liquido_total")).select(
+            F.lit(name).alias("tabela"), F.lit(form).alias("formato"), "linhas", "premio_liquido_total")
+        manifest = line if manifest is None else manifest.unionByName(line)
+    return manifest
+
+
+def publish_market_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Build the base and all market tables in `out` (a new scratch folder if unset); their manifest."""
+    out = out or scratch_folder(spark, "market-tables")
+    base.write_policy_base(base.policy_base(spark, folder), f"{out}/base")
+    return run_market_tables(spark, f"{out}/base", out)
+
+
+def landed_schema_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the profiles of the landed files as CSV and report their columns against those expected."""
+    out = out or scratch_folder(spark, "landed-profiles")
+    files, rows = read_table(spark, folder, "landed_files"), read_table(spark, folder, "policy_rows")
+    dialects = checkpointed(file_dialects(files))
+    inventory = profiling.column_inventory_of(dialects)
+    write_csv(profiling.file_inventory_of(dialects, rows), f"{out}/file_inventory", bom=True)
+    write_csv(inventory, f"{out}/column_inventory", bom=True)
+    write_csv(profiling.column_profile_of(inventory, rows), f"{out}/column_profile", bom=True)
+    write_csv(profiling.file_samples_of(rows, all_columns=True), f"{out}/file_samples", bom=True, single_file=False)
+    return profiling.landed_schema_report_of(inventory, files, rows)
 
 
 def run_geolocation(spark: SparkSession, folder: str, out: str) -> None:

@@ -1,7 +1,7 @@
 """Writers: Parquet (Snappy or ZSTD, optionally partitioned) and CSV with or without a BOM.
 
-Every writer replaces earlier output at the path; Spark's file commit protocol makes the
-replacement atomic at job end, so a rerun after a failure neither loses nor doubles rows.
+Every writer replaces earlier output at the path. Spark removes that output before the job
+starts, so readers find nothing meanwhile; a rerun after a failure neither loses nor doubles rows.
 """
 
 from __future__ import annotations

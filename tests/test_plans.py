@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from lavoura.plans import base, points
+from lavoura.plans import base, coordinates, points
 from lavoura.sources.tables import policy_rows, read_table
 
 
@@ -21,3 +21,9 @@ def test_spatial_join_is_a_hash_join(spark, small_folder):
 def test_cleaning_runs_without_python(spark, small_folder):
     plan = _plan(base.policy_base(spark, small_folder))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_coordinate_audit_reads_only_its_columns(spark, small_folder):
+    scan = next(line for line in _plan(coordinates.coordinate_audit(spark, small_folder)).splitlines() if "ReadSchema" in line)
+    schema = scan.split("ReadSchema")[1]
+    assert "nr_decimal_latitude" in schema and "vl_premio_liquido" not in schema and "nm_razao_social" not in schema

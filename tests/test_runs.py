@@ -6,6 +6,7 @@ import glob
 import os
 
 from lavoura.plans import markets, runs, territorial
+from lavoura.plans.base import BASE_COLUMNS, policy_base, read_policy_base, write_policy_base
 
 
 def test_base_and_market_runs(spark, small_folder, tmp_path):
@@ -21,3 +22,24 @@ def test_base_and_market_runs(spark, small_folder, tmp_path):
     assert leaders.count() == territorial.municipality_leading_insurer(spark, small_folder).count()
     assert glob.glob(os.path.join(out, "year_state_summary", "*.csv"))
     assert glob.glob(os.path.join(out, "markets", "negative_premiums", "*.csv"))
+
+
+def test_manifest_describes_every_market_table(spark, small_folder, tmp_path):
+    manifest = {r.tabela: r for r in runs.publish_market_tables(spark, small_folder, str(tmp_path)).collect()}
+    assert len(manifest) == 22
+    base = read_policy_base(spark, f"{tmp_path}/base")
+    for name, table_of, form, _ in runs.MARKET_TABLES:
+        assert (manifest[name].formato, manifest[name].linhas) == (form, table_of(base).count()), name
+    total = markets.market_by_crop_of(base).agg({"premio_liquido_total": "sum"}).first()[0]
+    assert abs(manifest["market_share"].premio_liquido_total - total) < 0.01 and manifest["rate_profile"].premio_liquido_total is None
+
+
+def test_base_parts_are_read_by_name(spark, small_folder, tmp_path):
+    """A part written without a column, made up here, reads it as null."""
+    path = str(tmp_path / "base")
+    write_policy_base(policy_base(spark, small_folder).limit(20), path)
+    part = read_policy_base(spark, path).limit(5).drop("taxa", "ano_apolice")
+    part.write.parquet(f"{path}/ano_apolice=1999")
+    read = read_policy_base(spark, path)
+    assert read.columns == list(BASE_COLUMNS) and read.count() == 25
+    assert read.where("ano_apolice = 1999 and taxa is null").count() == 5
