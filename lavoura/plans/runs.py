@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lavoura import config
+from lavoura.functions.wkb import point_wkb
+from lavoura.operators.locations import period_rows, place_summary
 from lavoura.plans import audits, base, grids, markets, national, points, postal, profiling, territorial
 from lavoura.plans.report import reaggregate_crop_layer, reaggregate_insurer_layer
 from lavoura.session import checkpointed, scratch_folder
@@ -107,21 +109,71 @@ def run_geolocation(spark: SparkSession, folder: str, out: str) -> None:
     write_csv(points.point_funnel_of(raw, mesh), f"{out}/point_funnel", bom=True)
 
 
+def publish_point_layers(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write accepted points and their locations as map layers, one per period, in `out`
+    (a new scratch folder if unset); records, premium and extent of each layer, as read back.
+    """
+    out = out or scratch_folder(spark, "point-layers")
+    raw, mesh = policy_rows(spark, folder), read_table(spark, folder, "municipality_mesh")
+    accepted = points.accepted_points(raw, mesh, keep=True)
+    geometry = point_wkb(F.col("longitude"), F.col("latitude"))
+    places = place_summary(period_rows(accepted))
+    described = None
+    for kind, layer, records in (
+        ("pt", accepted.withColumn("camada", F.concat(F.lit("pt_"), F.col("ano_apolice"))), F.count(F.lit(1))),
+        ("loc", places.withColumn("camada", F.concat(F.lit("loc_"), F.lower("periodo"))), F.sum("n_registros")),
+    ):
+        layer, path = layer.withColumn("geometry", geometry), f"{out}/{kind}"
+        write_parquet(layer, path, partition_by=["camada"])
+        rows = spark.read.schema(layer.schema).parquet(path).groupBy("camada").agg(
+            F.count(F.lit(1)).alias("feicoes"), records.alias("n_registros"),
+            F.coalesce(F.sum("premio_liq_rs"), F.lit(0.0)).alias("premio_liq_rs"),
+            *[of(axis).alias(f"{axis}_{end}") for end, of in (("min", F.min), ("max", F.max)) for axis in ("longitude", "latitude")],
+        )
+        described = rows if described is None else described.unionByName(rows)
+    write_csv(points.rejected_samples_of(raw, mesh), f"{out}/rejected_samples", bom=True)
+    write_csv(points.point_funnel_of(raw, mesh), f"{out}/point_funnel", bom=True)
+    return described
+
+
+def write_grid_layers(pts: DataFrame, grid_cells: DataFrame, out: str, excluded=config.EXCLUDED_INSURERS) -> DataFrame:
+    """Every grid layer from one cell assignment, partitioned by grid and period, with the audits.
+
+    Returns rows, cells, records and premium per stored layer, grid and period, as read back.
+    """
+    located = grids.write_cell_assignment(grids.points_in_cells(pts, grid_cells), f"{out}/assignment")
+    crop, insurer = grids.crop_layers(located, grid_cells, canonical=True)
+    rest_crop, rest_insurer = grids.crop_layers(located, grid_cells, canonical=True, excluded_insurers=excluded)
+    described = None
+    for name, folder, layer in (
+        ("total", "cell_summary", grids.cell_summary_of(located, grid_cells)),
+        ("cult", "cell_crop", crop), ("cultseg", "cell_crop_insurer", insurer),
+        ("cult_sem_dom", "residual_cell_crop", rest_crop), ("cultseg_sem_dom", "residual_cell_crop_insurer", rest_insurer),
+    ):
+        write_layers(layer, f"{out}/{folder}")
+        rows = located.sparkSession.read.schema(layer.schema).parquet(f"{out}/{folder}").groupBy("grade", "periodo").agg(
+            F.count(F.lit(1)).alias("linhas"), F.countDistinct("grid_id").alias("celulas"),
+            F.sum("n_registros").alias("n_registros"), F.sum("premio_liq_rs").alias("premio_liq_rs"),
+        ).select(F.lit(name).alias("camada"), "*")
+        described = rows if described is None else described.unionByName(rows)
+    write_csv(grids.grid_audit_of(pts, located, grid_cells), f"{out}/grid_audit", bom=True)
+    write_csv(grids.grid_crop_audit_of(pts, located, grid_cells), f"{out}/grid_crop_audit", bom=True)
+    write_csv(grids.grid_crop_audit_of(pts, located, grid_cells, excluded_insurers=excluded),
+              f"{out}/residual_grid_crop_audit", bom=True)
+    return described
+
+
+def publish_grid_layers(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """All grid layers of the landed rows in `out` (a new scratch folder if unset), and what is stored."""
+    return write_grid_layers(*grids._inputs(spark, folder), out or scratch_folder(spark, "grid-layers"))
+
+
 def run_grid_layers(spark: SparkSession, points_path: str, grid_folder: str, out: str,
                     excluded=config.EXCLUDED_INSURERS) -> None:
-    """Every grid layer from written points: cell summary, canonical and residual crop layers."""
+    """Every grid layer from written points, and the report's re-aggregated layers."""
     pts = spark.read.parquet(points_path).drop("geometry")
     grid_cells = read_table(spark, grid_folder, "grid_cells")
-    located = grids.write_cell_assignment(grids.points_in_cells(pts, grid_cells), f"{out}/assignment")
-    write_layers(grids.cell_summary_of(located, grid_cells), f"{out}/cell_summary")
-    write_csv(grids.grid_audit_of(pts, located, grid_cells), f"{out}/grid_audit", bom=True)
-    crop, insurer = grids.crop_layers(located, grid_cells, canonical=True)
-    write_layers(crop, f"{out}/cell_crop")
-    write_layers(insurer, f"{out}/cell_crop_insurer")
-    write_csv(grids.grid_crop_audit_of(pts, located, grid_cells), f"{out}/grid_crop_audit", bom=True)
-    r_crop, r_insurer = grids.crop_layers(located, grid_cells, canonical=True, excluded_insurers=excluded)
-    write_layers(r_crop, f"{out}/residual_cell_crop")
-    write_layers(r_insurer, f"{out}/residual_cell_crop_insurer")
+    write_grid_layers(pts, grid_cells, out, excluded)
     stored_insurer = spark.read.parquet(f"{out}/cell_crop_insurer")
     stored_crop = spark.read.parquet(f"{out}/cell_crop")
     reagg_insurer = reaggregate_insurer_layer(stored_insurer, grid_cells)

@@ -24,6 +24,6 @@ def test_cleaning_runs_without_python(spark, small_folder):
 
 
 def test_coordinate_audit_reads_only_its_columns(spark, small_folder):
-    scan = next(line for line in _plan(coordinates.coordinate_audit(spark, small_folder)).splitlines() if "ReadSchema" in line)
-    schema = scan.split("ReadSchema")[1]
-    assert "nr_decimal_latitude" in schema and "vl_premio_liquido" not in schema and "nm_razao_social" not in schema
+    plan = coordinates.coordinate_audit(spark, small_folder)._jdf.queryExecution().sparkPlan()
+    read = plan.collectLeaves().head().output().mkString(" ")
+    assert "nr_decimal_latitude" in read and "vl_premio_liquido" not in read and "nm_razao_social" not in read

@@ -43,3 +43,21 @@ def test_base_parts_are_read_by_name(spark, small_folder, tmp_path):
     read = read_policy_base(spark, path)
     assert read.columns == list(BASE_COLUMNS) and read.count() == 25
     assert read.where("ano_apolice = 1999 and taxa is null").count() == 5
+
+
+def test_point_layers_hold_the_same_records(spark, small_folder, tmp_path):
+    layers = {r.camada: r for r in runs.publish_point_layers(spark, small_folder, str(tmp_path)).collect()}
+    years = [name[3:] for name in layers if name.startswith("pt_")]
+    assert years and all(layers[f"pt_{y}"].n_registros == layers[f"loc_{y}"].n_registros for y in years)
+    assert layers["loc_acum_2020_2024"].n_registros == sum(layers[f"pt_{y}"].n_registros for y in years)
+    assert all(r.longitude_min <= r.longitude_max and r.latitude_min <= r.latitude_max for r in layers.values())
+
+
+def test_grid_layers_agree_and_a_second_run_doubles_nothing(spark, small_folder, tmp_path):
+    first = {tuple(r)[:3]: tuple(r)[3:] for r in runs.publish_grid_layers(spark, small_folder, str(tmp_path)).collect()}
+    for (name, grade, period), (_, _, records, _) in first.items():
+        if name in ("cult", "cult_sem_dom"):
+            assert records == first[name.replace("cult", "cultseg"), grade, period][2]
+            assert records <= first["total", grade, period][2]
+    second = {tuple(r)[:3]: tuple(r)[3:] for r in runs.publish_grid_layers(spark, small_folder, str(tmp_path)).collect()}
+    assert {k: v[:3] for k, v in first.items()} == {k: v[:3] for k, v in second.items()} and len(first) > 5
