@@ -11,6 +11,7 @@ same in every document and format. All steps are DataFrame expressions.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ from lavoura.llm.words import read
 from lavoura.session import checkpointed
 
 DEFAULT_KEY = "set a secret key of your own"
-MAX_DRAWS = 50
+# Draws of the value's own length; every later draw is one character longer than the one before.
+SAME_LENGTH_DRAWS = 4
 
 MALE_TITLES = ("Mr", "Herr", "Monsieur", "Señor", "Господин", "господин")
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Госпожа", "госпожа")
@@ -93,7 +95,7 @@ def _described(forms: DataFrame) -> DataFrame:
     return (
         forms.withColumn("kind", _kind(F.col("mention"))).withColumn("prefix", prefix)
         .withColumn("body", F.expr("substring(mention, length(prefix) + 1)")).withColumn("parts", parts)
-        .where((kind != "card") | (_check_sum(_digits(body)) == 0))
+        .where(body.rlike(r"[\p{L}\p{N}]") & ((kind != "card") | (_check_sum(_digits(body)) == 0)))
     )
 
 
@@ -106,9 +108,13 @@ def _card(value: Column, replaced: Column) -> Column:
 
 
 def _stand_in(key: str, draw: int) -> Column:
-    """The draw-th stand-in of a row's (kind, value), from a keyed hash."""
-    kind, value = F.col("kind"), F.col("value")
-    stream = F.sha2(F.concat_ws("\x00", F.lit(key), kind, value, F.lit(str(draw))), 256)
+    """The draw-th stand-in of a row's (kind, value), from a keyed hash.
+
+    Later draws are longer, so there are always more stand-ins than values.
+    """
+    kind, extra = F.col("kind"), max(0, draw + 1 - SAME_LENGTH_DRAWS)
+    value = F.concat("value", F.lit("0" * extra))
+    stream = F.sha2(F.concat_ws("\x00", F.lit(key), kind, "value", F.lit(str(draw))), 256)
     number = lambda at: F.conv(F.substring(stream, 2 * (at % 32) + 1, F.lit(2)), 16, 10).cast("int")
     pick = lambda letters, at: F.substring(F.lit(letters), number(at) % len(letters) + 1, F.lit(1))
     letter = lambda old, at: reduce(
@@ -118,7 +124,9 @@ def _stand_in(key: str, draw: int) -> Column:
     hexadecimal = F.substring(F.concat(stream, F.sha2(stream, 256)), F.lit(1), F.length(value))
     local = F.substring_index(replaced, "@", 1)
     address = F.concat_ws(".", number(F.lit(0)) % 223 + 1, number(F.lit(1)), number(F.lit(2)), number(F.lit(3)))
-    syllables = lambda onsets, vowels: F.concat(*(pick(x, F.lit(i)) for i, x in enumerate((onsets, vowels) * 3)))
+    if extra:
+        address = F.concat(F.lit("2001:db8"), *(F.concat(F.lit(":"), F.substring(stream, 4 * i + 1, 4)) for i in range(6)))
+    syllables = lambda onsets, vowels: F.concat(*(pick(x, F.lit(i)) for i, x in enumerate((onsets, vowels) * (3 + draw))))
     ending = lambda female, male, surname: F.when(kind == "female", female).when(kind == "male", male).otherwise(surname)
     name = F.when(value.rlike(r"\p{IsCyrillic}"), F.concat(syllables("бвгдзклмнпрст", "аеиоу"), ending("на", "н", "ров"))) \
         .otherwise(F.concat(syllables("bdfgklmnprstvz", "aeiou"), ending("na", "n", "rell")))
@@ -132,11 +140,12 @@ def _stand_in(key: str, draw: int) -> Column:
 def assigned(values: DataFrame, key: str) -> DataFrame:
     """A stand-in for each distinct (kind, value) that no other value has and that isn't a value itself.
 
-    Values whose draw is taken draw again; each round works on the few that are left.
+    Values whose draw is taken draw again from a larger space, until every value has its own;
+    each round works on the few that are left.
     """
     values = checkpointed(values)
     taken, left, done = values.select("kind", F.col("value").alias("stand_in")), values, []
-    for draw in range(MAX_DRAWS):
+    for draw in count():
         first = Window.partitionBy("kind", "stand_in").orderBy("value")
         drawn = left.withColumn("stand_in", _stand_in(key, draw)).withColumn("place", F.row_number().over(first))
         drawn = checkpointed(drawn.join(taken.withColumn("used", F.lit(True)), ["kind", "stand_in"], "left"))
@@ -147,7 +156,6 @@ def assigned(values: DataFrame, key: str) -> DataFrame:
         if left.isEmpty():
             return reduce(DataFrame.unionByName, done)
         taken = taken.unionByName(settled.select("kind", "stand_in"))
-    raise ValueError(f"no free stand-in after {MAX_DRAWS} draws")
 
 
 def _formatted() -> Column:
@@ -156,6 +164,7 @@ def _formatted() -> Column:
     digit_number = lambda at: F.length(_digits(F.substring(body, F.lit(1), at + 1)))
     refilled = F.array_join(F.transform(F.split(body, ""), lambda sign, at: F.when(
         sign.rlike("[0-9]"), F.substring(new[0], digit_number(at), F.lit(1))).otherwise(sign)), "")
+    refilled = F.concat(refilled, F.expr("substring(new[0], length(regexp_replace(body, '[^0-9]', '')) + 1)"))
     return F.concat("prefix", F.when(F.col("kind").isin("phone", "card"), refilled)
                     .when(F.col("kind") == "name", F.initcap(F.array_join(new, " "))).otherwise(new[0]))
 

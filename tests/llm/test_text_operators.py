@@ -141,6 +141,15 @@ def test_stand_ins_are_distinct(spark):
     assert len(rows) == 300 == len({row.stand_in for row in rows})
 
 
+def test_every_value_gets_a_stand_in(spark):
+    """Made-up credentials: blank form fields, and more one-letter values than there are letters to swap."""
+    blank = ["Password: ________", "token: ------"]
+    short = [f"token: {letter}_____" for letter in "abcdefghijklmnopqrstuvwxyz"]
+    got = [r.text for r in surrogates.with_stand_ins(documents(spark, blank + short)).orderBy("doc_id").collect()]
+    assert got[:2] == blank
+    assert len(set(got[2:])) == 26 and not set(got[2:]) & set(short)
+
+
 def test_chat_windows_round_trip(spark):
     """Made-up chat turns, some holding control strings."""
     rng, rows = random.Random(3), []
