@@ -1,9 +1,9 @@
 """Replace personal data by consistent stand-ins of the same kind and format.
 
-E-mail addresses, phone and card numbers, IPv4 addresses, credentials and titled names are
-found by pattern. Every distinct value gets a stand-in derived from a secret key: digits stay
-digits, letters keep their script, card numbers keep a valid check digit, names keep gender
-and script. Stand-ins are checked against each other and against the values that occur, and
+E-mail addresses, phone, card, account and national id numbers, IP addresses, credentials and
+titled names are found by pattern. Every distinct value gets a stand-in derived from a secret key: digits stay
+digits, letters keep their script, card and account numbers keep valid check digits, names
+keep gender and script. Stand-ins are checked against each other and against the values that occur, and
 drawn again where they collide, so different values stay different and one value reads the
 same in every document and format. All steps are DataFrame expressions.
 """
@@ -28,12 +28,39 @@ FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Го
 
 _EMAIL = r"(?<![\p{L}\p{N}_.+-])[\p{L}\p{N}_.+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
 _NAME = rf"\b(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
-_CREDENTIAL = r"""\b(?i:password|passwd|pwd|secret|token|api[_-]?key)\s?[=:]\s?["']?[\w/+-]{6,}"""
+# The name of a credential up to its sign, with the quotes of JSON, also of JSON within a string.
+_CREDENTIAL_NAME = r"""(?i:password|passwd|pwd|secret|token|api[_-]?key)\\?["']?\s?[=:]\s?"""
+_CREDENTIAL = (
+    rf"""(?<![A-Za-z0-9]){_CREDENTIAL_NAME}(?:\\?"[^"\s\\]{{6,}}|\\?'[^'\s\\]{{6,}}|[\w/+-]{{6,}})""")
 _KEY = r"\b(?:AKIA[0-9A-Z]{16}|[0-9a-f]{32,64})\b"
 _ADDRESS = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\d]|\.\d)"
-_PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\b\d{3}[ .-])\d{3}[ .-]\d{4}\b"
-_CARD = r"\b(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})\b"
-PATTERN = "|".join((_EMAIL, _NAME, _CREDENTIAL, _KEY, _ADDRESS, _PHONE, _CARD))
+_ADDRESS_6 = (
+    r"(?<![\w:.])(?i:[23][0-9a-f]{3}|f[cd][0-9a-f]{2}|fe[89ab][0-9a-f])"
+    r"(?:(?::[0-9A-Fa-f]{1,4}){7}|(?::[0-9A-Fa-f]{1,4}){0,5}::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5})?)(?![\w:]|\.\d)")
+_DIGIT = r"(?:[ .()/-]{0,2}\d)"
+# National numbers that are written with their leading 0, as in France and in Germany.
+_TRUNK_PHONE = r"0(?:[1-9](?:[ .-]\d{2}){4}|\d{2,4}[ /-]\d{6,8})"
+_PHONE = "|".join((
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\b\d{3}[ .-])\d{3}[ .-]\d{4}\b",
+    rf"(?<![\w+])\+(?:[17]{_DIGIT}{{10}}|3[34]{_DIGIT}{{9}}|[1-9]{_DIGIT}{{7,14}})(?!\d)",
+    r"\(\d{2,5}\) ?\d{4,5}[ -]\d{4}\b",
+    rf"(?<![\w.,+-]){_TRUNK_PHONE}\b",
+))
+_CARD = r"\b(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})\b"
+# United States, Brazil, United Kingdom, France.
+_NATIONAL_ID = (
+    r"(?<![\w.-])(?:\d{3}-\d{2}-\d{4}|\d{3}\.\d{3}\.\d{3}-\d{2}|[A-CEGHJ-PR-TW-Z]{2} ?\d{2} ?\d{2} ?\d{2} ?[A-D]"
+    r"|[12] \d{2} (?:0[1-9]|1[0-2]) \d{2} \d{3} \d{3} \d{2})(?![\w-])")
+_IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK|FO|FI|GL|NL", 19: "MK|SI", 20: "AT|BA|EE|KZ|XK|LT|LU", 21: "HR|LV|LI|CH",
+    22: "BH|BG|CR|GE|DE|IE|ME|RS|GB|VA", 23: "GI|IL|AE|TL|IQ", 24: "AD|CZ|MD|PK|RO|SA|SK|ES|SE|TN|VG", 25: "PT|ST|LY",
+    26: "IS|TR", 27: "FR|GR|IT|MR|MC|SM|BI|DJ", 28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+_IBAN = r"(?<!\w)(?=[A-Z]{2}\d\d)(?:%s)(?!\w)" % "|".join(
+    rf"(?:{countries})\d\d(?: ?[0-9A-Z]){{{length - 4}}}" for length, countries in _IBAN_COUNTRIES.items())
+PATTERN = "|".join((
+    _EMAIL, _NAME, _CREDENTIAL, _KEY, _IBAN, _ADDRESS_6, _ADDRESS, _NATIONAL_ID, _PHONE, _CARD))
 
 # Signs of which every match of PATTERN has at least one; most texts have none and need no closer look.
 _SIGN = r"[0-9@=:]"
@@ -55,7 +82,9 @@ def _kind(mention: Column) -> Column:
     whole = lambda pattern: mention.rlike(f"^(?:{pattern})$")
     return (
         F.when(whole(_EMAIL), "email").when(whole(_NAME), "name").when(whole(_CREDENTIAL), "credential")
-        .when(whole(_KEY), "credential").when(whole(_ADDRESS), "address").when(whole(_CARD), "card").otherwise("phone"))
+        .when(whole(_KEY), "credential").when(whole(_IBAN), "iban").when(whole(_ADDRESS_6), "address 6")
+        .when(whole(_ADDRESS), "address").when(whole(_NATIONAL_ID), "national id").when(whole(_CARD), "card")
+        .otherwise("phone"))
 
 
 def _digits(text: Column) -> Column:
@@ -69,10 +98,28 @@ def _check_sum(digits: Column) -> Column:
     return F.aggregate(values, F.lit(0), lambda total, value: total + value) % 10
 
 
+def _remainder(account: Column) -> Column:
+    """An IBAN modulo 97, its first four characters read last and letters as 10 to 35; 1 if it is right."""
+    moved = F.concat(F.substring(account, F.lit(5), F.length(account)), F.substring(account, 1, 4))
+    return F.aggregate(F.split(moved, ""), F.lit(0), lambda rest, sign: F.when(
+        sign.rlike("[0-9]"), rest * 10 + F.ascii(sign) - 48).otherwise(rest * 100 + F.ascii(sign) - 55) % 97)
+
+
+def _full_address(address: Column) -> Column:
+    """All eight groups of an IPv6 address, four digits each."""
+    groups = lambda side: F.filter(F.split(side, ":"), lambda group: group != "")
+    start = groups(F.substring_index(address, "::", 1))
+    end = F.when(F.contains(address, F.lit("::")), groups(F.substring_index(address, "::", -1))).otherwise(F.array())
+    zeros = F.array_repeat(F.lit("0"), 8 - F.size(start) - F.size(end))
+    return F.array_join(F.transform(F.concat(start, zeros, end), lambda group: F.lpad(group, 4, "0")), ":")
+
+
 # What a mention keeps as it is: the title, the name of a credential, the country code.
 _PREFIX = {
-    "name": r"^\S+ ", "credential": r"""^(?:AKIA|(?i:password|passwd|pwd|secret|token|api[_-]?key)\s?[=:]\s?["']?)""",
-    "phone": r"^\+\d{1,3}(?=[ .(-])",
+    "name": r"^\S+ ", "credential": rf"""^(?:AKIA|{_CREDENTIAL_NAME}\\?["']?)""",
+    "phone": (
+        r"^\+(?:\d{1,3}(?= ?\()|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}|\d{1,2})(?:[ .-]?\(0\))?"
+        rf"|^0(?={_TRUNK_PHONE[1:]}$)"),
 }
 
 
@@ -88,7 +135,10 @@ def _described(forms: DataFrame) -> DataFrame:
     gender = F.when(F.col("prefix").rlike(f"^(?:{'|'.join(FEMALE_TITLES)})\\b"), "female").otherwise("male")
     words = F.split(F.lower(body), " ")
     part = lambda name, value: F.struct(name.alias("kind"), value.alias("value"))
-    single = F.when(kind.isin("phone", "card"), _digits(body)).when(kind == "email", F.lower(body)).otherwise(body)
+    single = (
+        F.when(kind.isin("phone", "card"), _digits(body)).when(kind == "email", F.lower(body))
+        .when(kind.isin("iban", "national id"), F.regexp_replace(body, "[^0-9A-Z]", ""))
+        .when(kind == "address 6", _full_address(F.lower(body))).otherwise(body))
     parts = F.when(kind != "name", F.array(part(kind, single))).when(
         F.size(words) == 1, F.array(part(F.lit("surname"), words[0]))).otherwise(
         F.array(part(gender, words[0]), part(F.lit("surname"), F.element_at(words, -1))))
@@ -96,6 +146,7 @@ def _described(forms: DataFrame) -> DataFrame:
         forms.withColumn("kind", _kind(F.col("mention"))).withColumn("prefix", prefix)
         .withColumn("body", F.expr("substring(mention, length(prefix) + 1)")).withColumn("parts", parts)
         .where(body.rlike(r"[\p{L}\p{N}]") & ((kind != "card") | (_check_sum(_digits(body)) == 0)))
+        .where((kind != "iban") | (_remainder(F.col("parts")[0]["value"]) == 1))
     )
 
 
@@ -107,6 +158,12 @@ def _card(value: Column, replaced: Column) -> Column:
         digits, ((10 - _check_sum(F.concat(digits, F.lit("0")))) % 10).cast("string")))[0]
 
 
+def _account(value: Column, replaced: Column) -> Column:
+    """An IBAN of the value's country with the other signs from replaced and right check digits."""
+    start = F.concat(F.substring(value, 1, 2), F.lit("00"), F.substring(replaced, F.lit(5), F.length(value)))
+    return F.overlay(start, F.lpad((98 - _remainder(start)).cast("string"), 2, "0"), 3, 2)
+
+
 def _stand_in(key: str, draw: int) -> Column:
     """The draw-th stand-in of a row's (kind, value), from a keyed hash.
 
@@ -124,17 +181,17 @@ def _stand_in(key: str, draw: int) -> Column:
     hexadecimal = F.substring(F.concat(stream, F.sha2(stream, 256)), F.lit(1), F.length(value))
     local = F.substring_index(replaced, "@", 1)
     address = F.concat_ws(".", number(F.lit(0)) % 223 + 1, number(F.lit(1)), number(F.lit(2)), number(F.lit(3)))
-    if extra:
-        address = F.concat(F.lit("2001:db8"), *(F.concat(F.lit(":"), F.substring(stream, 4 * i + 1, 4)) for i in range(6)))
+    address_6 = F.concat(F.lit("2001:db8"), *(F.concat(F.lit(":"), F.substring(stream, 4 * i + 1, 4)) for i in range(6)))
     syllables = lambda onsets, vowels: F.concat(*(pick(x, F.lit(i)) for i, x in enumerate((onsets, vowels) * (3 + draw))))
     ending = lambda female, male, surname: F.when(kind == "female", female).when(kind == "male", male).otherwise(surname)
     name = F.when(value.rlike(r"\p{IsCyrillic}"), F.concat(syllables("бвгдзклмнпрст", "аеиоу"), ending("на", "н", "ров"))) \
         .otherwise(F.concat(syllables("bdfgklmnprstvz", "aeiou"), ending("na", "n", "rell")))
     return (
         F.when(kind == "email", F.concat(local, F.lit("@"), F.substring(stream, 33, 8), F.lit(".example.org")))
-        .when(kind == "address", address).when(kind.isin("female", "male", "surname"), name)
+        .when(kind == "address", address_6 if extra else address).when(kind == "address 6", address_6)
+        .when(kind.isin("female", "male", "surname"), name)
         .when((kind == "credential") & value.rlike("^[0-9a-f]+$"), hexadecimal)
-        .when(kind == "card", _card(value, replaced)).otherwise(replaced))
+        .when(kind == "card", _card(value, replaced)).when(kind == "iban", _account(value, replaced)).otherwise(replaced))
 
 
 def assigned(values: DataFrame, key: str) -> DataFrame:
@@ -161,11 +218,11 @@ def assigned(values: DataFrame, key: str) -> DataFrame:
 def _formatted() -> Column:
     """The stand-ins of a mention's parts in the mention's own format."""
     body, new = F.col("body"), F.col("new")
-    digit_number = lambda at: F.length(_digits(F.substring(body, F.lit(1), at + 1)))
+    written = lambda text: F.length(F.regexp_replace(text, "[^0-9A-Z]", ""))
     refilled = F.array_join(F.transform(F.split(body, ""), lambda sign, at: F.when(
-        sign.rlike("[0-9]"), F.substring(new[0], digit_number(at), F.lit(1))).otherwise(sign)), "")
-    refilled = F.concat(refilled, F.expr("substring(new[0], length(regexp_replace(body, '[^0-9]', '')) + 1)"))
-    return F.concat("prefix", F.when(F.col("kind").isin("phone", "card"), refilled)
+        sign.rlike("[0-9A-Z]"), F.substring(new[0], written(F.substring(body, F.lit(1), at + 1)), F.lit(1))).otherwise(sign)), "")
+    refilled = F.concat(refilled, F.substring(new[0], written(body) + 1, F.length(new[0])))
+    return F.concat("prefix", F.when(F.col("kind").isin("phone", "card", "iban", "national id"), refilled)
                     .when(F.col("kind") == "name", F.initcap(F.array_join(new, " "))).otherwise(new[0]))
 
 
@@ -183,7 +240,7 @@ def with_stand_ins(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
 
     Only documents that hold personal data take part in a join. Null and empty texts stay as
     they are. Repeated rows, and null ids, are replaced alike. 13 to 19 digits count as a card
-    number only if their check digit is right.
+    number, and account numbers as such, only if their check digits are right.
     """
     text = F.col("text")
     suspect = F.coalesce((text.rlike(_SIGN) | text.rlike(_WORD_SIGN)) & text.rlike(PATTERN), F.lit(False))

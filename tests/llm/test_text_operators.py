@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -141,6 +142,37 @@ def test_stand_ins_are_distinct(spark):
     assert len(rows) == 300 == len({row.stand_in for row in rows})
 
 
+def test_formats_of_personal_data(spark):
+    """Numbers and credentials made up for the test; all of a group are the same one."""
+    groups = [
+        ["+49 30 12345678", "+49 (0)30 12345678", "+493012345678", "030 12345678"],
+        ["+33 6 12 34 56 78", "06 12 34 56 78", "+33612345678"],
+        ["+12125550100", "+1 (212) 555-0100", "212-555-0100"],
+        ["(11) 91234-5678", "+55 11 91234-5678"],
+        ["123-45-6789"], ["123.456.789-09"], ["AB 12 34 56 C", "AB123456C"], ["1 85 07 75 123 456 78"],
+        ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000"], ["GB82 WEST 1234 5698 7654 32"],
+        ["2001:db8:0:0:8a2e::7334", "2001:DB8::8A2E:0:0:7334"], ["fe80::1ff:fe23:4567:890a"],
+        ["3782 822463 10005", "378282246310005"],
+        ['"password": "abc12345"', "password=abc12345"], ['client_secret: "p@ss!w0rd"'], [r'\"token\": \"abc12345\"'],
+    ]
+    mentions = [(number, mention) for number, group in enumerate(groups) for mention in group]
+    docs = documents(spark, [f"x {mention}, 7 y" for _, mention in mentions])
+    plain = lambda text: re.sub(r"[^0-9a-zA-Z]", "", text.split(": ")[-1].split("=")[-1])
+    found = [set() for _ in groups]
+    for (number, old), row in zip(mentions, surrogates.with_stand_ins(docs).orderBy("doc_id").collect()):
+        new = plain(row.text[2:-5])
+        assert new[-6:] != plain(old)[-6:], row.text
+        found[number].add(new[-8:])
+        if old.startswith(("DE", "GB")):
+            assert int("".join(str(int(sign, 36)) for sign in new[4:] + new[:4])) % 97 == 1
+    assert [len(values) for values in found] == [1] * len(groups), found
+
+
+def test_numbers_that_are_not_personal_stay(spark):
+    texts = ["DE89 3704 0044 0532 0130 01", "std::vector a1::b2 12:30:45", "in 2020-2021, 1,234,567.89 or 12.5.2020", "+5 000 000"]
+    assert [r.text for r in surrogates.with_stand_ins(documents(spark, texts)).orderBy("doc_id").collect()] == texts
+
+
 def test_every_value_gets_a_stand_in(spark):
     """Made-up credentials: blank form fields, and more one-letter values than there are letters to swap."""
     blank = ["Password: ________", "token: ------"]
