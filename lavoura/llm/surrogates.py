@@ -1,7 +1,7 @@
 """Replace personal data by consistent stand-ins of the same kind and format.
 
 E-mail addresses, phone, card, account and national id numbers, IP addresses, credentials and
-titled names are found by pattern. Every distinct value gets a stand-in derived from a secret key: digits stay
+titled names are found by pattern, and names then wherever else they stand in the same text. Every distinct value gets a stand-in derived from a secret key: digits stay
 digits, letters keep their script, card and account numbers keep valid check digits, names
 keep gender and script. Stand-ins are checked against each other and against the values that occur, and
 drawn again where they collide, so different values stay different and one value reads the
@@ -10,6 +10,7 @@ same in every document and format. All steps are DataFrame expressions.
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 from itertools import count
 
@@ -23,11 +24,28 @@ DEFAULT_KEY = "set a secret key of your own"
 # Draws of the value's own length; every later draw is one character longer than the one before.
 SAME_LENGTH_DRAWS = 4
 
-MALE_TITLES = ("Mr", "Herr", "Monsieur", "Señor", "Господин", "господин")
-FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Госпожа", "госпожа")
-
-_EMAIL = r"(?<![\p{L}\p{N}_.+-])[\p{L}\p{N}_.+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
-_NAME = rf"\b(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
+MALE_TITLES = ("Mr", "Sir", "Herr", "Monsieur", "Señor", "Senhor", "Sr", "Господин", "господин")
+FEMALE_TITLES = (
+    "Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Mademoiselle", "Mlle", "Señora", "Señorita", "Senhora", "Sra", "Dra",
+    "Profa", "Госпожа", "госпожа")
+NEUTRAL_TITLES = (
+    "Dr", "Prof", "Doctor", "Professor", "Doktor", "Docteur", "Professeur", "Profesor", "Доктор", "доктор", "Профессор",
+    "профессор")
+_TITLE = "|".join(MALE_TITLES + FEMALE_TITLES + NEUTRAL_TITLES)
+# Words with a capital that follow a title or name without being part of it.
+_NO_NAME = (
+    "The|An|And|But|He|She|It|They|We|You|In|On|At|To|Of|For|From|If|As|Is|Was|Has|This|That|When|Then|President|Speaker|"
+    "Der|Die|Das|Er|Sie|Es|Und|Im|Am|Le|La|Les|Il|Elle|Et|El|Los|Las|Él|Ella|Y|Он|Она|Они|И|В|На|Но")
+_NAME_WORD = rf"(?!(?:{_NO_NAME}|{_TITLE})(?![\p{{L}}\p{{M}}'’]))\p{{Lu}}(?:['’]\p{{Lu}})?[\p{{L}}\p{{M}}]++"
+_INITIALS = r"(?:\p{Lu}(?:\. ?| ))*"
+_PARTICLES = r"(?:(?:von|van|der|den|de|del|della|di|da|do|dos|das|du|la|le|zu|ten|ter|al|el|bin|ibn) |d['’]|al-|el-)*"
+_NAME_GROUP = rf"{_INITIALS}{_PARTICLES}{_NAME_WORD}(?:-{_NAME_WORD})*"
+
+_EMAIL = r"(?<![\p{L}\p{M}\p{N}_.+-])[\p{L}\p{M}\p{N}_.+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
+_TITLES = rf"(?:(?:{_TITLE})(?:\.\s?|\s))+"
+_NAME = rf"\b{_TITLES}{_NAME_GROUP}(?: {_NAME_GROUP}){{0,3}}"
+# A name word in running text, with the initials before it.
+_UNTITLED = rf"(?<![\p{{L}}\p{{M}}\p{{N}}_])(?:\p{{Lu}}\. ?)*{_NAME_WORD}(?!\p{{N}})"
 # The name of a credential up to its sign, with the quotes of JSON, also of JSON within a string.
 _CREDENTIAL_NAME = r"""(?i:password|passwd|pwd|secret|token|api[_-]?key)\\?["']?\s?[=:]\s?"""
 _CREDENTIAL = (
@@ -64,13 +82,19 @@ PATTERN = "|".join((
 
 # Signs of which every match of PATTERN has at least one; most texts have none and need no closer look.
 _SIGN = r"[0-9@=:]"
-_WORD_SIGN = rf"\b(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)}|AKIA|[a-f]{{32}})"
+_WORD_SIGN = rf"\b(?:{_TITLE}|AKIA|[a-f]{{32}})"
 
 # Letters that stand-ins are made of: (letters to replace, letters to draw from).
 _ALPHABETS = (
     ("0-9", "0123456789"), ("a-z", "abcdefghijklmnopqrstuvwxyz"), ("A-Z", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
-    ("à-öø-ÿ", "àâäçéèêëîïñóôöùûü"), ("а-я", "абвгдежзийклмнопрстуфхцчшщъыьэюя"), ("α-ω", "αβγδεζηθικλμνξοπρστυφχψω"),
+    ("à-öø-ÿ", "àâäçéèêëîïñóôöùûü"), (r"\p{IsCyrillic}", "абвгдежзийклмнопрстуфхцчшщъыьэюя"),
+    (r"\p{IsGreek}", "αβγδεζηθικλμνξοπρστυφχψω"), (r"\p{IsLatin}", "ąćčďęěğłńňőřśšťűźżž"),
+    (r"\p{IsHan}", "天地人山水火木金土日月星云雨风花草树石田"), (r"\p{IsArabic}", "ابتثجحخدذرزسشصضطظعغفقكلمنهوي"),
+    (r"\p{IsHebrew}", "אבגדהוזחטיכלמנסעפצקרשת"), (r"\p{IsHangul}", "가나다라마바사아자차카타파하"),
+    (r"\p{IsHiragana}\p{IsKatakana}", "あいうえおかきくけこさしすせそたちつてと"), (r"\p{IsDevanagari}", "कखगघचछजझटठडढतथदधनपफबभमयरलवसह"),
+    (r"\p{N}", "0123456789"), (r"\p{L}\p{M}", "abcdefghijklmnopqrstuvwxyz"),
 )
+_INITIAL_ALPHABETS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ", "ÀÁÂÄÅÇÈÉÊÍÎÑÓÔÖØÚÛÜŁŚŠŻŽ")
 
 
 def mentions(text: Column) -> Column:
@@ -116,7 +140,7 @@ def _full_address(address: Column) -> Column:
 
 # What a mention keeps as it is: the title, the name of a credential, the country code.
 _PREFIX = {
-    "name": r"^\S+ ", "credential": rf"""^(?:AKIA|{_CREDENTIAL_NAME}\\?["']?)""",
+    "name": f"^{_TITLES}", "credential": rf"""^(?:AKIA|{_CREDENTIAL_NAME}\\?["']?)""",
     "phone": (
         r"^\+(?:\d{1,3}(?= ?\()|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}|\d{1,2})(?:[ .-]?\(0\))?"
         rf"|^0(?={_TRUNK_PHONE[1:]}$)"),
@@ -126,22 +150,23 @@ _PREFIX = {
 def _described(forms: DataFrame) -> DataFrame:
     """Add kind, prefix, body and parts: the (kind, value) pairs that a mention names.
 
-    A value is free of format, so +1 (212) 555-0100 and 212-555-0100 name the same phone. A
-    full name has two parts, so a surname by itself keeps its stand-in.
+    A value is free of format, so +1 (212) 555-0100 and 212-555-0100 name the same phone. Every
+    word of a name is a part, so a surname by itself keeps its stand-in.
     """
     kind, body = F.col("kind"), F.col("body")
     prefix = reduce(lambda done, item: done.when(kind == item[0], F.regexp_extract("mention", item[1], 0)),
                     _PREFIX.items(), F.when(F.lit(False), "")).otherwise("")
-    gender = F.when(F.col("prefix").rlike(f"^(?:{'|'.join(FEMALE_TITLES)})\\b"), "female").otherwise("male")
-    words = F.split(F.lower(body), " ")
+    titled = lambda titles: F.col("prefix").rlike(rf"(?<!\p{{L}})(?:{'|'.join(titles)})(?!\p{{L}})")
+    gender = F.when(titled(FEMALE_TITLES), "female").when(titled(MALE_TITLES), "male").otherwise("given")
+    words = lambda text: F.regexp_extract_all(text, F.lit(_NAME_WORD), F.lit(0))
+    given = F.size(words(F.regexp_extract(body, f"^{_INITIALS}{_NAME_WORD}(?:-{_NAME_WORD})*(?= )", 0)))
     part = lambda name, value: F.struct(name.alias("kind"), value.alias("value"))
     single = (
         F.when(kind.isin("phone", "card"), _digits(body)).when(kind == "email", F.lower(body))
         .when(kind.isin("iban", "national id"), F.regexp_replace(body, "[^0-9A-Z]", ""))
         .when(kind == "address 6", _full_address(F.lower(body))).otherwise(body))
-    parts = F.when(kind != "name", F.array(part(kind, single))).when(
-        F.size(words) == 1, F.array(part(F.lit("surname"), words[0]))).otherwise(
-        F.array(part(gender, words[0]), part(F.lit("surname"), F.element_at(words, -1))))
+    parts = F.when(kind != "name", F.array(part(kind, single))).otherwise(F.transform(
+        words(body), lambda word, at: part(F.when(at < given, gender).otherwise("surname"), F.lower(word))))
     return (
         forms.withColumn("kind", _kind(F.col("mention"))).withColumn("prefix", prefix)
         .withColumn("body", F.expr("substring(mention, length(prefix) + 1)")).withColumn("parts", parts)
@@ -215,29 +240,63 @@ def assigned(values: DataFrame, key: str) -> DataFrame:
         taken = taken.unionByName(settled.select("kind", "stand_in"))
 
 
-def _formatted() -> Column:
+def _other_initials(text: Column, key: str) -> Column:
+    """Text with every capital letter changed for another one, different letters for different ones."""
+    turn = int(hashlib.sha256(key.encode()).hexdigest(), 16)
+    turned = [letters[n:] + letters[:n] for letters in _INITIAL_ALPHABETS for n in [1 + turn % (len(letters) - 1)]]
+    return F.translate(text, "".join(_INITIAL_ALPHABETS), "".join(turned))
+
+
+def _formatted(key: str) -> Column:
     """The stand-ins of a mention's parts in the mention's own format."""
     body, new = F.col("body"), F.col("new")
     written = lambda text: F.length(F.regexp_replace(text, "[^0-9A-Z]", ""))
     refilled = F.array_join(F.transform(F.split(body, ""), lambda sign, at: F.when(
         sign.rlike("[0-9A-Z]"), F.substring(new[0], written(F.substring(body, F.lit(1), at + 1)), F.lit(1))).otherwise(sign)), "")
     refilled = F.concat(refilled, F.substring(new[0], written(body) + 1, F.length(new[0])))
+    name = F.array_join(F.zip_with(F.split(body, _NAME_WORD), new, lambda between, word: F.concat(
+        _other_initials(between, key), F.coalesce(F.initcap(word), F.lit("")))), "")
     return F.concat("prefix", F.when(F.col("kind").isin("phone", "card", "iban", "national id"), refilled)
-                    .when(F.col("kind") == "name", F.initcap(F.array_join(new, " "))).otherwise(new[0]))
+                    .when(F.col("kind") == "name", name).otherwise(new[0]))
 
 
 def replacements(found: DataFrame, key: str) -> DataFrame:
-    """(mention, replacement) of every distinct mention."""
+    """(mention, replacement, names) of every distinct mention; names has the (word, new) of each word of a name.
+
+    A given name that has only a doctor's or professor's title takes the gender that it has
+    elsewhere, so that it keeps its stand-in.
+    """
     forms = checkpointed(_described(found.select("mention").distinct()))
     parts = forms.select("mention", F.posexplode("parts").alias("at", "part")).select("mention", "at", "part.*")
+    genders = parts.where(F.col("kind").isin("female", "male")).groupBy("value").agg(F.min("kind").alias("gender"))
+    parts = parts.where("kind != 'given'").unionByName(
+        parts.where("kind = 'given'").join(genders, "value", "left")
+        .select("mention", "at", F.coalesce("gender", F.lit("male")).alias("kind"), "value"))
     news = parts.join(assigned(parts.select("kind", "value").distinct(), key), ["kind", "value"]).groupBy("mention").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("at", "stand_in"))), lambda part: part["stand_in"]).alias("new"))
-    return forms.join(news, "mention").select("mention", _formatted().alias("replacement"))
+    names = F.when(F.col("kind") == "name", F.zip_with("parts", "new", lambda part, new: F.struct(
+        part["value"].alias("word"), F.initcap(new).alias("new"))))
+    return forms.join(news, "mention").select("mention", _formatted(key).alias("replacement"), names.alias("names"))
+
+
+def _without_names(text: Column, own: Column, key: str) -> Column:
+    """Text with the own names, which are in lower case, replaced by those of new_by_name."""
+    def replaced(between: Column, found: Column) -> Column:
+        word = F.regexp_replace(found, r"^(?:\p{Lu}\. ?)+", "")
+        initials = F.substring(found, F.lit(1), F.length(found) - F.length(word))
+        new = F.when(F.array_contains(own, F.lower(word)), F.col("new_by_name")[F.lower(word)])
+        return F.concat(between, F.coalesce(F.concat(_other_initials(initials, key), new), found, F.lit("")))
+
+    return F.array_join(F.zip_with(
+        F.split(text, _UNTITLED), F.regexp_extract_all(text, F.lit(_UNTITLED), F.lit(0)), replaced), "")
 
 
 def with_stand_ins(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
     """The documents with personal data in text replaced; all columns and rows are kept.
 
+    A name is known by a title. Its words are then replaced in all of that text, with or without
+    a title, but not in inflected forms.
+
     Only documents that hold personal data take part in a join. Null and empty texts stay as
     they are. Repeated rows, and null ids, are replaced alike. 13 to 19 digits count as a card
     number, and account numbers as such, only if their check digits are right.
@@ -248,12 +307,20 @@ def with_stand_ins(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
     found = checkpointed(touched.select(
         F.col("doc_id").alias("found_in"), F.explode(F.array_distinct(mentions(F.col("text")))).alias("mention")))
     by_document = found.join(replacements(found, key), "mention").groupBy("found_in").agg(
-        F.map_from_entries(F.collect_set(F.struct("mention", "replacement"))).alias("new_by_mention"))
+        F.map_from_entries(F.collect_set(F.struct("mention", "replacement"))).alias("new_by_mention"),
+        F.array_sort(F.flatten(F.collect_set("names"))).alias("names"))
+    first = F.filter("names", lambda name, at: (at == 0) | (name["word"] != F.get("names", at - 1)["word"]))
+    by_document = by_document.select("found_in", "new_by_mention", F.map_from_entries(first).alias("new_by_name"))
+    titled = F.array_join(F.regexp_extract_all("text", F.lit(_NAME), F.lit(0)), "\n")
+    own = F.when(F.size("new_by_name") > 0, F.transform(
+        F.regexp_extract_all(titled, F.lit(_NAME_WORD), F.lit(0)), lambda word: F.lower(word)))
     text = F.array_join(F.zip_with(
         F.split("text", PATTERN), mentions(F.col("text")), lambda between, mention: F.concat(
-            between, F.coalesce(F.col("new_by_mention")[mention], mention, F.lit("")))), "")
+            F.when(F.size("own_names") > 0, _without_names(between, F.col("own_names"), key)).otherwise(between),
+            F.coalesce(F.col("new_by_mention")[mention], mention, F.lit("")))), "")
     replaced = (
         touched.join(by_document, F.col("doc_id").eqNullSafe(F.col("found_in")), "left")
+        .withColumn("own_names", own)
         .withColumn("text", F.when(F.col("new_by_mention").isNull(), F.col("text")).otherwise(text))
         .select(*docs.columns)
     )

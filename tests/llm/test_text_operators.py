@@ -168,6 +168,24 @@ def test_formats_of_personal_data(spark):
     assert [len(values) for values in found] == [1] * len(groups), found
 
 
+def test_names_are_replaced_whole_and_wherever_they_stand(spark):
+    """People and addresses made up for the test."""
+    texts = [
+        "Mr John Smith came. John Smith's dog knows Smith, J. Smith and Smithson.", "Smith and John are strangers here.",
+        "Mr McDonald, Frau Meier-Schmidt, Mr O'Brien, Mr J. Smith, Prof. Dr. Ursula von der Leyen. The end",
+        "Frau Ursula Meier The", "李明@example.com محمد@example.com łł@example.com"]
+    got = [r.text for r in surrogates.with_stand_ins(documents(spark, texts)).orderBy("doc_id").collect()]
+    given, surname = re.match(r"Mr (\w+) (\w+) came", got[0]).groups()
+    initial = re.search(r"(\w)\. " + surname, got[0])[1]
+    assert got[0] == f"Mr {given} {surname} came. {given} {surname}'s dog knows {surname}, {initial}. {surname} and Smithson."
+    assert initial != "J" and got[1] == texts[1]
+    found = re.fullmatch(
+        r"Mr (\w+), Frau (\w+)-(\w+), Mr (\w+), Mr (\w)\. (\w+), Prof\. Dr\. (\w+) von der (\w+)\. The end", got[2]).groups()
+    assert not set(found) & {"McDonald", "Meier", "Schmidt", "Brien", "J", "Smith", "Ursula", "Leyen"}
+    assert found[4:6] == (initial, surname) and got[3] == f"Frau {found[6]} {found[1]} The"
+    assert all(old.split("@")[0] != new.split("@")[0] for old, new in zip(texts[4].split(), got[4].split()))
+
+
 def test_numbers_that_are_not_personal_stay(spark):
     texts = ["DE89 3704 0044 0532 0130 01", "std::vector a1::b2 12:30:45", "in 2020-2021, 1,234,567.89 or 12.5.2020", "+5 000 000"]
     assert [r.text for r in surrogates.with_stand_ins(documents(spark, texts)).orderBy("doc_id").collect()] == texts
