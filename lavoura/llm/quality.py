@@ -79,19 +79,25 @@ def measured(docs: DataFrame, *kept: Column) -> DataFrame:
 def rejected_hosts(rows: DataFrame, max_rate: float = MAX_HOST_FAILURE_RATE) -> DataFrame:
     """Hosts whose failure rate, shrunk by the corpus-wide beta prior, exceeds max_rate.
 
-    The prior's mean is the corpus failure rate and its strength follows from how much the
-    hosts' rates differ (method of moments): alike hosts are pulled strongly to the mean,
-    very different ones hardly at all.
+    The prior's mean is the failure rate of all hosts' documents and its strength follows from
+    how much more the hosts' rates differ than they would by chance (method of moments): alike
+    hosts are pulled strongly to the mean, very different ones hardly at all. Documents without
+    a host (host is '') have no part in this.
     """
-    hosts = checkpointed(rows.groupBy("host").agg(
+    hosts = checkpointed(rows.where("host != ''").groupBy("host").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("base_failed").cast("long")).alias("failed")))
-    rate = F.col("failed") / F.col("n")
-    total, mean, square = hosts.agg(
-        F.sum("n"), F.sum("failed") / F.sum("n"), F.sum(F.col("n") * rate * rate) / F.sum("n")).first()
+    n_hosts, total, failed, squares, sizes = hosts.agg(
+        F.count(F.lit(1)), F.sum("n"), F.sum("failed"), F.sum(F.col("failed") * F.col("failed") / F.col("n")),
+        F.sum(F.col("n").cast("double") * F.col("n"))).first()
     if not total:
         return hosts.select("host").where(F.lit(False))
-    spread = max(square - mean * mean, 1e-9)
-    strength = max(mean * (1 - mean) / spread - 1, 1.0)
+    mean = failed / total
+    # In units of the variance of one document: chance alone gives n_hosts - 1, and each unit of
+    # correlation between documents of a host adds the number of documents that tell about it.
+    spread = (squares - total * mean * mean) / max(mean * (1 - mean), 1e-9)
+    telling = total - sizes / total - (n_hosts - 1)
+    correlation = max((spread - (n_hosts - 1)) / telling if telling > 1e-6 else 0.0, 1e-9)
+    strength = max(1 / correlation - 1, 1.0)
     shrunk = (F.col("failed") + mean * strength) / (F.col("n") + strength)
     return hosts.where(shrunk > max_rate).select("host")
 
@@ -105,8 +111,8 @@ def with_verdicts(rows: DataFrame, hosts: DataFrame) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of every document.
 
-    Null and empty texts have no words and fail. Documents without a source share one host.
-    Repeated rows are judged one by one. An empty table gives an empty result.
+    Null and empty texts have no words and fail. Documents without a source are
+    judged by their own rules only. Repeated rows are judged one by one. An empty table gives an empty result.
     """
     rows = checkpointed(measured(read(spark, folder, "documents"), F.col("doc_id")))
     return with_verdicts(rows, rejected_hosts(rows)).select("doc_id", "measures.*", "base_failed", "kept")

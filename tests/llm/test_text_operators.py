@@ -48,6 +48,21 @@ def test_quality_measures_and_host_verdicts(spark):
     assert quality.keep_good_documents(docs.limit(0)).count() == 0
 
 
+def test_small_hosts_are_not_rejected_by_chance(spark):
+    """Hosts of three documents, failures spread as chance spreads them at a rate of 0.3."""
+    failures = [0] * 34 + [1] * 44 + [2] * 19 + [3] * 3
+    rows = [(f"host{i}", place < failed) for i, failed in enumerate(failures) for place in range(3)]
+    small = spark.createDataFrame(rows, "host string, base_failed boolean")
+    assert quality.rejected_hosts(small).count() == 0
+    large = spark.createDataFrame([("bad", i > 5) for i in range(90)] + [("good", i < 5) for i in range(900)], small.schema)
+    assert [row.host for row in quality.rejected_hosts(small.unionByName(large)).where("host in ('bad', 'good')").collect()] == ["bad"]
+
+
+def test_documents_without_source_are_judged_alone(spark):
+    good = " ".join(f"word{i}" for i in range(60))
+    assert [r.doc_id for r in quality.keep_good_documents(documents(spark, ["short"] * 9 + [good], None)).collect()] == [9]
+
+
 def test_mix_meets_exact_budgets(spark):
     rows = [(i, "w " * (i % 7 + 1), None, source, 0) for i, source in enumerate(["a"] * 5 + ["b"] * 200 + [None] * 50)]
     docs = spark.createDataFrame(rows, SCHEMA)
