@@ -43,23 +43,28 @@ def estimated_tokens(text: Column) -> Column:
     return F.regexp_count(text, F.lit(TOKEN_PATTERN)) + 4
 
 
+def _turn_room(window_tokens: int) -> Column:
+    """Tokens of a window for other turns than the retained system turn."""
+    return F.greatest(F.lit(window_tokens) - F.coalesce("system.tokens", F.lit(0)), F.lit(window_tokens // 2))
+
+
 def _spans(turns: DataFrame, window_tokens: int) -> DataFrame:
     """Give every turn its window number, and every conversation its retained system turn.
 
-    A system turn is retained if it opens the conversation and takes at most half the window.
-    The rest of the window is halved: a span holds the turns that end within one half-stretch
+    A system turn is retained if it opens the conversation. What it leaves of the window, half
+    the window at least, is room for turns. The room is halved: a span holds the turns that end within one half-stretch
     of the running sum, so with the turn that reaches in from the left it still fits. A turn
     longer than that gets a window of its own and is never cut.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     sofar = order.rowsBetween(Window.unboundedPreceding, 0)
     opening = F.first(F.struct("role", "text", "tokens")).over(sofar)
-    system = F.when((opening["role"] == "system") & (opening["tokens"] <= window_tokens // 2), opening)
-    stretch = F.greatest(F.lit(1), F.expr(f"({window_tokens} - coalesce(system.tokens, 0)) div 2"))
+    system = F.when(opening["role"] == "system", opening)
+    stretch = F.greatest(F.lit(1), F.expr("turn_room div 2"))
     long_turn = F.col("tokens") > F.col("stretch")
     return (
         turns.withColumn("position", F.row_number().over(order))
-        .withColumn("system", system).withColumn("stretch", stretch)
+        .withColumn("system", system).withColumn("turn_room", _turn_room(window_tokens)).withColumn("stretch", stretch)
         .withColumn("reached", F.sum("tokens").over(sofar))
         .withColumn("alone", (long_turn | F.coalesce(F.lag(long_turn).over(order), F.lit(False))).cast("long"))
         .withColumn("cell", F.struct(F.expr("(reached - 1) div stretch"), F.sum("alone").over(sofar)))
@@ -81,7 +86,7 @@ def training_windows(
     their assistant texts, all in code points. Turns are ordered by turn, then role and text;
     null roles and texts are empty, repeated rows are turns of their own, other columns are
     ignored. Every turn is some window's own exactly once. A window exceeds window_tokens only
-    if a single turn does.
+    if a single turn does, or if the system turn takes more than half of it.
     """
     text = F.coalesce("text", F.lit(""))
     turns = conversations.select(
@@ -91,7 +96,7 @@ def training_windows(
         F.array_sort(F.collect_list(F.struct("position", "role", "text", "tokens", "reached"))).alias("own"),
         F.first("system").alias("system"), F.sum("tokens").alias("own_tokens"))
     before = F.lag("own").over(Window.partitionBy("conv_id").orderBy("window"))
-    room = F.least(F.lit(history_tokens), F.lit(window_tokens) - F.col("own_tokens") - F.coalesce("system.tokens", F.lit(0)))
+    room = F.least(F.lit(history_tokens), _turn_room(window_tokens) - F.col("own_tokens"))
     own_start = F.col("own")[0]["reached"] - F.col("own")[0]["tokens"]
     repeated = F.filter(F.coalesce("before", F.array()), lambda turn: (
         (F.col("own_start") - turn["reached"] + turn["tokens"] <= F.col("room"))

@@ -235,6 +235,17 @@ def test_chat_windows_round_trip(spark):
     assert chat.read_back(chat.training_windows(table.limit(0))).count() == 0
 
 
+def test_every_window_opens_with_a_long_system_turn(spark):
+    """Made-up chat turns."""
+    instructions = "Follow the rules. " * 400
+    rows = [(1, 0, "system", instructions)] + [(1, i, "user" if i % 2 else "assistant", f"turn {i} " * 20) for i in range(1, 60)]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    windows = [row.text for row in chat.training_windows(table).collect()]
+    assert 2 < len(windows) < 20
+    assert all(text.startswith(f"{chat.START}system\n{instructions}{chat.END}") for text in windows)
+    assert all(text.count(instructions) == 1 for text in windows)
+
+
 def test_marginals_match_enumeration():
     chain = toxicity.ToxicChain({"bad": 2.0}, -1.0, np.array([[0.5, -0.4], [-0.2, 0.9]]), (1.0, 0.0))
     words = ["a", "bad", "b", "c"]
