@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lavoura.llm.components import connected
 from lavoura.llm.words import read
-from lavoura.session import checkpointed
+from lavoura.session import checkpointed, scratch_folder
 
 # Documents of a coarse class that are searched in one piece; larger classes go in pairs of blocks.
 BLOCK = 2000
@@ -287,9 +287,16 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without those that have a near duplicate of smaller doc_id; columns stay as they are.
+    """One document of every class of near duplicates, that of the smallest doc_id; columns stay as they are.
 
-    Rows without a doc_id are kept.
+    Every row is a document of its own, so rows may share a doc_id or have none.
     """
-    dropped = classes(docs, words, percent).where("doc_id != component_id").select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    path = scratch_folder(docs.sparkSession, "keyed")
+    docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("document")).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    found = classes(rows.select(F.col("key").alias("doc_id"), "document.text"), words, percent)
+    first = F.min(F.struct(F.col("own_id").isNull().alias("unnamed"), "own_id", "key"))
+    kept = (
+        found.select(F.col("doc_id").alias("key"), "component_id").join(rows.select("key", F.col("document.doc_id").alias("own_id")), "key")
+        .groupBy("component_id").agg(first.alias("first")).select("first.key"))
+    return rows.join(kept, "key", "left_semi").select("document.*")

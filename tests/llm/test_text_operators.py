@@ -122,6 +122,14 @@ def test_near_duplicate_classes_match_all_pairs(spark, odd_texts, words, percent
     assert ngrams.classes(docs.limit(0), words, percent).count() == 0
 
 
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(40))
+    rows = [(7, text("a")), (7, text("a")), (None, text("b")), (None, text("b")), (9, text("c")), (9, text("d")), (3, text("d")), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(row) for row in ngrams.without_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted([rows[0], rows[2], rows[4], rows[6], rows[7]], key=str)
+
+
 def test_repeated_strings_match_brute_force(spark, odd_texts):
     seen, expected = set(), {}
     for i, text in enumerate(odd_texts):
