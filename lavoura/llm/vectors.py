@@ -61,14 +61,20 @@ def block_scores(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
 
 
 def best_of_block(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, top: int) -> Iterator[tuple]:
-    """(query_id, vec_id, score) of each query's best candidates, ties to the smaller vec_id."""
+    """(query_id, vec_id, score) of each query's best other ids by their best row, ties to the smaller vec_id."""
     for query_id, row in zip(query_ids, scores):
-        wanted = min(top + 1, len(row))  # one more, as the query itself may be among them
-        worst = np.partition(row, len(row) - wanted)[len(row) - wanted]
-        found = np.flatnonzero(row >= worst)
-        found = found[ids[found] != query_id]
-        for at in found[np.lexsort((ids[found], -row[found]))][:top]:
-            yield query_id, ids[at], row[at]
+        others = np.flatnonzero(ids != query_id)
+        row, names = row[others], ids[others]
+        wanted, best = min(top, len(row)), {}
+        while len(best) < top and wanted:
+            worst = np.partition(row, len(row) - wanted)[len(row) - wanted]
+            found = np.flatnonzero(row >= worst)
+            for at in found[np.lexsort((names[found], -row[found]))]:
+                best.setdefault(names[at], row[at])
+            # Rows that share an id leave fewer ids than rows.
+            wanted = min(2 * wanted, len(row)) if wanted < len(row) else 0
+        for vec_id, score in list(best.items())[:top]:
+            yield query_id, vec_id, score
 
 
 def nearest(queries: DataFrame, candidates: DataFrame, top: int = TOP) -> DataFrame:
@@ -76,7 +82,9 @@ def nearest(queries: DataFrame, candidates: DataFrame, top: int = TOP) -> DataFr
 
     Every block of queries meets every block of candidates under a key of its own, so the
     work is spread evenly however many queries there are, and a task holds one pair at a time.
-    A candidate with the query's own vec_id is passed over.
+    Candidates with the query's own vec_id are passed over. Rows that share a vec_id are one
+    item with several vectors: two items score as their best pair of vectors does, and each
+    candidate item has one rank.
     """
     query_rows, candidate_rows = queries.count(), candidates.count()
     asked, listed = blocks(queries, QUERY_BLOCK, query_rows), blocks(candidates, CANDIDATE_BLOCK, candidate_rows)
@@ -101,6 +109,7 @@ def nearest(queries: DataFrame, candidates: DataFrame, top: int = TOP) -> DataFr
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return (
         joined.select("query_ids", "queries", "ids", "vectors").mapInArrow(search, "query_id long, vec_id long, score long")
+        .groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
         .select("query_id", "rank", "vec_id", "score")
     )

@@ -46,3 +46,10 @@ def test_nearest_vectors_match_brute_force(spark, monkeypatch):
         scores = sorted((-sum(a * b for a, b in zip(whole[query], row)), i) for i, row in whole.items() if i != query)
         assert [got[query, rank] for rank in range(1, 6)] == [(i, -score) for score, i in scores[:5]]
     assert vectors.nearest(weights.limit(0), weights).count() == 0
+
+
+def test_items_with_several_vectors_have_one_rank(spark):
+    rows = [(0, [1, 0]), (0, [1, 0]), (0, [0, 1])] + [(i, [10 - i, 0]) for i in range(1, 9) for _ in range(3)] + [(9, [0, 8]), (9, [0, 2])]
+    table = spark.createDataFrame(rows, "vec_id long, weights array<long>")
+    got = vectors.nearest(table.where("vec_id = 0"), table).orderBy("rank").collect()
+    assert [(row.vec_id, row.score) for row in got] == [(1, 9), (2, 8), (9, 8), (3, 7), (4, 6)]
