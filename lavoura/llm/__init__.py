@@ -9,6 +9,9 @@ Modules:
     chat       conversations rendered into budgeted training windows with loss masks
     toxicity   toxic spans and document scores from a conditional random field
     repeats    removal of long byte strings that earlier documents already hold
+    passages   removal of word passages that stand earlier in the corpus
+    collocations  phrases whose words occur together far more often than by chance
+    variants   spelling variants: rare words one letter away from a frequent one
     vectors    exact nearest vectors by inner product
     warc       web archives with revisits, segments and chunked payloads
 """
