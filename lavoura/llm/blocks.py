@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 GROUP_BYTES = 2_000_000
 KNOWN_WORDS = 500_000
 
@@ -101,8 +101,7 @@ class Blocks:
 
     def __init__(self, docs: DataFrame, key: Column, **columns: Column):
         size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        self.count = size // BLOCK_BYTES + 1
-        # Several small blocks share a task, so that tasks are about equally long.
+        self.count = max(size // BLOCK_BYTES + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         self.rows = docs.select(
             F.pmod(F.xxhash64(key), F.lit(self.count)).cast("int").alias("block"), F.col("text").cast("binary"),
             *(column.alias(name) for name, column in columns.items())).repartition(self.count, "block")
