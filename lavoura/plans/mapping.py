@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lavoura import config
 from lavoura.plans import grids
 from lavoura.plans.report import ReportInputs
+from lavoura.session import checkpointed
 
 LEGEND_FIELDS = ("cultura_lider", "seguradora_lider", "evento_lider", "classificacao_concentracao")
 
@@ -96,19 +97,25 @@ def category_domain(spark: SparkSession, folder: str) -> DataFrame:
     return category_domain_of(grids.cell_summary_of(located, grid_cells))
 
 
+def with_pooled_categories(rows: DataFrame, keys: list[str], field: str, max_categories: int = 11,
+                           out: str = "categoria_mapa") -> DataFrame:
+    """Attach map labels: of every group's labels the m - 1 most frequent are kept, the others pooled as OUTROS.
+
+    A null label counts as SEM INFORMACAO; equally frequent labels go by name.
+    """
+    label = F.coalesce(F.col(field), F.lit(config.NO_INFORMATION))
+    counts = rows.groupBy(*keys, label.alias(out)).agg(F.count(F.lit(1)).alias("_n"))
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("_n").desc(), F.col(out).asc()))
+    kept = counts.withColumn("_kept", rank < max_categories).drop("_n")
+    return rows.withColumn(out, label).join(kept, [*keys, out]).withColumn(
+        out, F.when(F.col("_kept"), F.col(out)).otherwise(F.lit(config.OTHERS))).drop("_kept")
+
+
 def lump_rare_categories_of(crops: DataFrame, crop: str = config.COMPETITION_CROP,
                             field: str = "seguradora_lider", max_categories: int = 11) -> DataFrame:
-    """Map labels: the m - 1 most frequent labels kept, the others pooled as OUTROS."""
-    rows = crops.where(F.col("cultura") == crop).select(
-        "grid_id", field, F.coalesce(F.col(field), F.lit(config.NO_INFORMATION)).alias("_label"))
-    counts = rows.groupBy("_label").agg(F.count(F.lit(1)).alias("_n"))
-    ranked = counts.withColumn("_r", F.row_number().over(Window.orderBy(F.col("_n").desc(), F.col("_label").asc())))
-    keep = ranked.where(F.col("_r") <= max_categories - 1).select("_label", F.lit(True).alias("_kept"))
-    out = rows.join(keep, "_label", "left")
-    return out.select(
-        "grid_id", field,
-        F.when(F.col("_kept"), F.col("_label")).otherwise(F.lit(config.OTHERS)).alias("categoria_mapa"),
-    )
+    """Map labels of one crop's cells."""
+    rows = crops.where(F.col("cultura") == crop).select("cultura", "grid_id", field)
+    return with_pooled_categories(rows, ["cultura"], field, max_categories).select("grid_id", field, "categoria_mapa")
 
 
 def lump_rare_categories(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,3 +135,44 @@ def report_map_classes_of(crops: DataFrame, highlighted=config.REPORT_CROPS,
 
 def report_map_classes(spark: SparkSession, folder: str) -> DataFrame:
     return report_map_classes_of(ReportInputs(spark, folder).crops)
+
+
+def report_map_layers_of(cell_summary: DataFrame, crops: DataFrame, residual_crops: DataFrame,
+                         highlighted=config.REPORT_CROPS, competition_crop: str = config.COMPETITION_CROP,
+                         classes: int = 6, max_categories: int = 11) -> DataFrame:
+    """Every hexagon of every report map with its colour class or its category.
+
+    cell_summary and residual_crops hold the report's grid and period only. Graded maps show
+    total premium and limit, each highlighted crop's premium and the competition crop's
+    concentration; a value's class is the first whose upper break it doesn't exceed. Category
+    maps show who leads the competition crop, with all insurers and without the dominant ones.
+    Breaks and category counts belong to one map each; all maps are classified in one pass.
+    """
+    def graded(rows: DataFrame, maps: F.Column, value: str) -> DataFrame:
+        return rows.select(maps.alias("mapa"), "grid_id", F.col(value).cast("double").alias("valor"), "geometry")
+
+    def leaders(rows: DataFrame, name: str) -> DataFrame:
+        return rows.where(F.col("cultura") == competition_crop).select(
+            F.lit(name).alias("mapa"), "grid_id", "seguradora_lider", "geometry")
+
+    values = (
+        graded(cell_summary, F.lit("premio_total"), "premio_liq_rs")
+        .unionByName(graded(cell_summary, F.lit("limite_total"), "limite_garantia_rs"))
+        .unionByName(graded(crops.where(F.col("cultura").isin(*highlighted)), F.concat(F.lit("premio_"), "cultura"), "premio_liq_rs"))
+        .unionByName(graded(crops.where(F.col("cultura") == competition_crop), F.lit(f"hhi_{competition_crop}"), "hhi_premio"))
+    )
+    finite = checkpointed(values.where(F.abs("valor") < float("inf")))
+    breaks = quantile_classes_of(finite, ["mapa"], "valor", classes=classes)
+    categories = leaders(crops, f"lider_{competition_crop}").unionByName(
+        leaders(residual_crops, f"lider_{competition_crop}_sem_dominantes"))
+    columns = ["mapa", "grid_id", "valor", "classe", "categoria", "geometry"]
+    return with_class(finite, ["mapa"], "valor", breaks).withColumn("categoria", F.lit(None).cast("string")).select(*columns) \
+        .unionByName(with_pooled_categories(categories, ["mapa"], "seguradora_lider", max_categories, "categoria")
+                     .select("mapa", "grid_id", F.lit(None).cast("double").alias("valor"), F.lit(None).cast("int").alias("classe"),
+                             "categoria", "geometry"))
+
+
+def report_map_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """The colour classes and categories of all hexagons on the report's maps."""
+    inputs = ReportInputs(spark, folder)
+    return report_map_layers_of(inputs.report_slice(inputs.cell_summary), inputs.crops, inputs.report_slice(inputs.residual_crops()))

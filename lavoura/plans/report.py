@@ -7,7 +7,7 @@ distributions from those two re-aggregated tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lavoura import config
@@ -18,10 +18,12 @@ from lavoura.functions.text import canonical_crop
 from lavoura.operators.competition import dense_rank_desc, single_leader, total_over
 from lavoura.operators.locations import join_on
 from lavoura.plans import grids
-from lavoura.session import checkpointed
+from lavoura.session import checkpointed, scratch_folder
+from lavoura.sources.sinks import write_csv
 
 INSURER_SUMS = ("premio_liq_rs", "limite_garantia_rs", "indenizacao_rs", "area_total_ha", "subvencao_rs")
 INSURER_COUNTS = ("n_registros", "n_localizacoes", "n_registros_indenizados")
+CELL_MEASURES = ("grade", "periodo", "grid_id", "premio_liq_rs", "limite_garantia_rs", "indenizacao_rs", "n_registros")
 CROP_SUMS = ("n_registros", "n_localizacoes", "area_total_ha", "limite_garantia_rs", "premio_liq_rs",
              "subvencao_rs", "indenizacao_rs", "n_registros_indenizados")
 
@@ -109,11 +111,22 @@ class ReportInputs:
 
     def __init__(self, spark: SparkSession, folder: str):
         located, grid_cells = grids._located(spark, folder, config.REPORT_GRADE)
+        self.located, self.grid_cells = located, grid_cells
         crop, insurer = grids.crop_layers(located, grid_cells, canonical=True, full_grid_columns=False)
         self.cell_summary = grids.cell_summary_of(located, grid_cells)
         self.insurers = reaggregate_insurer_layer(insurer, grid_cells).select(*INSURER_REPORT_COLUMNS)
         self.crops = reaggregate_crop_layer(crop, self.insurers, grid_cells)
 
+    def residual_crops(self, excluded=config.EXCLUDED_INSURERS) -> DataFrame:
+        """The canonical crop layer without the dominant insurers."""
+        return grids.crop_layers(self.located, self.grid_cells, canonical=True, excluded_insurers=excluded,
+                                 full_grid_columns=False)[0]
+
+    @staticmethod
+    def report_slice(layer: DataFrame) -> DataFrame:
+        """A layer's rows of the report's grid and period."""
+        return layer.where((F.col("grade") == config.REPORT_GRADE) & (F.col("periodo") == config.REPORT_PERIOD))
+
 
 def reaggregate_cell_crop_insurer(spark: SparkSession, folder: str) -> DataFrame:
     return ReportInputs(spark, folder).insurers
@@ -263,3 +276,57 @@ def formatted_crop_summary_of(summary: DataFrame) -> DataFrame:
 def formatted_crop_summary(spark: SparkSession, folder: str) -> DataFrame:
     return formatted_crop_summary_of(report_crop_summary_of(ReportInputs(spark, folder).crops))
 
+
+INDICATORS = {
+    "premio_total": ("Prêmio líquido na grade", money_br), "limite_total": ("Limite de garantia na grade", money_br),
+    "indenizacao_total": ("Indenização registrada", money_br), "n_hexagonos": ("Hexágonos com registros", whole_number_br),
+    "n_registros": ("Registros agregados", whole_number_br), "n_seguradoras": ("Seguradoras identificadas", whole_number_br),
+}
+CROP_TABLE = {
+    "cultura": ("Cultura", None), "premio_liq_rs": ("Prêmio líquido", money_br), "limite_garantia_rs": ("Limite de garantia", money_br),
+    "area_total_ha": ("Área (ha)", whole_number_br), "indenizacao_rs": ("Indenização", money_br),
+    "hexagonos": ("Hexágonos", whole_number_br), "seguradoras": ("Soma de seguradoras", whole_number_br),
+}
+INSURER_TABLE = {
+    "seguradora": ("Seguradora", None), "premio_liq_rs": ("Prêmio líquido", money_br), "limite_garantia_rs": ("Limite de garantia", money_br),
+    "indenizacao_rs": ("Indenização", money_br), "culturas": ("Culturas", whole_number_br), "hexagonos": ("Hexágonos", whole_number_br),
+}
+
+
+def table_cells(name: str, rows: DataFrame, columns: dict, order: list[F.Column]) -> DataFrame:
+    """A short table as numbered cells (tabela, linha, coluna, titulo, texto).
+
+    columns gives each column's heading and its display format (None: the text as it is, '-' for null).
+    """
+    text = lambda column, form: form(F.col(column)) if form else F.coalesce(F.col(column), F.lit("-"))
+    cells = F.array(*[F.struct(F.lit(title).alias("titulo"), text(column, form).alias("texto")) for column, (title, form) in columns.items()])
+    line = F.row_number().over(Window.orderBy(*order))
+    return rows.withColumn("linha", line).select(F.lit(name).alias("tabela"), "linha", F.posexplode(cells).alias("coluna", "celula")) \
+        .select("tabela", "linha", (F.col("coluna") + 1).alias("coluna"), "celula.*")
+
+
+def report_table_cells(headline: DataFrame, crop_summary: DataFrame, insurer_ranking: DataFrame, insurers: int = 10) -> DataFrame:
+    """The written report's indicator panel, crop table and table of the leading insurers as display text.
+
+    Rows go by premium, equal premiums by name.
+    """
+    by = lambda name: [F.col("premio_liq_rs").desc_nulls_last(), F.col(name).asc()]
+    leading = insurer_ranking.orderBy(*by("seguradora")).limit(insurers)
+    return table_cells("indicadores", headline, INDICATORS, [F.lit(1)]) \
+        .unionByName(table_cells("culturas", crop_summary, CROP_TABLE, by("cultura"))) \
+        .unionByName(table_cells("seguradoras", leading, INSURER_TABLE, by("seguradora")))
+
+
+def report_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the report's data tables as CSV in `out` (a new scratch folder if unset); return its tables' cells."""
+    out = out or scratch_folder(spark, "report-tables")
+    inputs = ReportInputs(spark, folder)
+    inputs.insurers, inputs.crops = checkpointed(inputs.insurers), checkpointed(inputs.crops)
+    cells = checkpointed(inputs.report_slice(inputs.cell_summary).select(*CELL_MEASURES))
+    crop_summary = checkpointed(report_crop_summary_of(inputs.crops))
+    ranking = checkpointed(report_insurer_ranking_of(inputs.insurers))
+    by_premium = lambda table, name: table.orderBy(F.col("premio_liq_rs").desc_nulls_last(), name)
+    write_csv(by_premium(crop_summary, "cultura"), f"{out}/report_crop_summary", bom=True)
+    write_csv(by_premium(ranking, "seguradora"), f"{out}/report_insurer_ranking", bom=True)
+    write_csv(top_cells_of(cells), f"{out}/top_cells", bom=True)
+    return report_table_cells(headline_metrics_of(cells, inputs.crops, inputs.insurers), crop_summary, ranking)

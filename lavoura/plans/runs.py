@@ -19,6 +19,7 @@ from lavoura.plans.report import reaggregate_crop_layer, reaggregate_insurer_lay
 from lavoura.session import checkpointed, scratch_folder
 from lavoura.sources.landed import file_dialects
 from lavoura.sources.sinks import write_csv, write_layers, write_parquet
+from lavoura.sources.store import publish, read_published
 from lavoura.sources.tables import policy_rows, read_table
 
 
@@ -187,3 +188,32 @@ def run_postcodes(spark: SparkSession, folder: str, out: str) -> dict[str, int]:
     write_csv(table, f"{out}/municipality_postcodes", sep=";", bom=True)
     return postal.postcode_match_counts(spark.read.option("header", True).option("sep", ";")
                                         .csv(f"{out}/municipality_postcodes"))
+
+
+def publish_crop_layers(located: DataFrame, points_: DataFrame, grid_cells: DataFrame, store: str, canonical: bool,
+                        first: bool = False) -> DataFrame:
+    """Replace a store's crop layers by those with exact or canonical crop names, and its audit with them.
+
+    Returns rows and premium per layer, grid, period and crop, as read back.
+    """
+    crop, insurer = grids.crop_layers(located, grid_cells, canonical=canonical, full_grid_columns=not canonical)
+    publish({"cult": crop, "cultseg": insurer},
+            {"grid_crop_audit": grids.grid_crop_audit_of(points_, located, grid_cells, canonical=canonical)}, store, first)
+    stored = [read_published(located.sparkSession, store, name).select(
+        F.lit(name).alias("camada"), "grade", "periodo", "cultura", "premio_liq_rs") for name in ("cult", "cultseg")]
+    return checkpointed(stored[0].unionByName(stored[1]).groupBy("camada", "grade", "periodo", "cultura").agg(
+        F.count(F.lit(1)).alias("linhas"), F.coalesce(F.sum("premio_liq_rs"), F.lit(0.0)).alias("premio_liq_rs")))
+
+
+def exact_and_canonical_crop_store(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Fill a crop-layer store (new scratch folder if unset) with exact crop names, replace it by canonical ones, compare both.
+
+    The comparison shows which crops gained rows and premium from spelling variants.
+    """
+    store = store or scratch_folder(spark, "crop-layers")
+    accepted, grid_cells = grids._inputs(spark, folder)
+    located = grids.points_in_cells(accepted, grid_cells)
+    before = publish_crop_layers(located, accepted, grid_cells, store, canonical=False, first=True)
+    after = publish_crop_layers(located, accepted, grid_cells, store, canonical=True)
+    earlier = before.withColumnsRenamed({"linhas": "linhas_antes", "premio_liq_rs": "premio_liq_rs_antes"})
+    return after.join(earlier, ["camada", "grade", "periodo", "cultura"], "left").fillna(0, ["linhas_antes", "premio_liq_rs_antes"])
