@@ -98,7 +98,7 @@ def landed_schema_report(spark: SparkSession, folder: str, out: str | None = Non
     write_csv(profiling.file_inventory_of(dialects, rows), f"{out}/file_inventory", bom=True)
     write_csv(inventory, f"{out}/column_inventory", bom=True)
     write_csv(profiling.column_profile_of(inventory, rows), f"{out}/column_profile", bom=True)
-    write_csv(profiling.file_samples_of(rows, all_columns=True), f"{out}/file_samples", bom=True, single_file=False)
+    write_csv(profiling.file_samples_of(rows), f"{out}/file_samples", bom=True, single_file=False)
     return profiling.landed_schema_report_of(inventory, files, rows)
 
 

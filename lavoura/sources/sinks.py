@@ -32,6 +32,7 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", bom: bool = False, singl
     if single_file:
         out = out.coalesce(1)
     (out.write.mode("overwrite").option("header", True).option("sep", sep).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("encoding", "UTF-8").csv(path))
 
 

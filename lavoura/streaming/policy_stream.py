@@ -19,13 +19,6 @@ from lavoura.functions.numbers import count_true, zsum
 from lavoura.session import configure, scratch_folder
 from lavoura.sources.tables import POLICY_TEXT_COLUMNS, with_read_nulls
 
-STREAM_COMPARED = (
-    "arquivo_origem", "linha_origem", "ano_apolice", "id_apolice_anon", "seguradora", "uf",
-    "codigo_municipio", "municipio", "cultura", "premio_liquido", "limite_garantia", "area_total",
-    "valor_indenizacao", "subvencao_federal", "flag_ano_invalido",
-)
-
-
 # As a pattern, the path may be a single file as well as a folder of files.
 POLICY_ROWS = "{folder}/{{policy_rows.parquet}}"
 
@@ -64,7 +57,7 @@ def stream_policy_base(spark: SparkSession, folder: str) -> DataFrame:
     rows = landed_row_stream(spark, POLICY_ROWS.format(folder=folder.rstrip("/")))
     query = start_policy_base_stream(rows, f"{run}/base", f"{run}/checkpoint")
     query.awaitTermination()
-    return read_policy_base(spark, f"{run}/base").select(*STREAM_COMPARED)
+    return read_policy_base(spark, f"{run}/base")
 
 
 def start_year_state_stream(rows: DataFrame, summary_path: str, checkpoint: str, once: bool = True):

@@ -85,8 +85,8 @@ def test_stream_matches_batch_and_resumes(spark, data_root, tmp_path):
     second.coalesce(1).write.mode("append").parquet(landing)
     q = policy_stream.start_policy_base_stream(policy_stream.landed_row_stream(spark, landing), base_path, ckpt)
     q.awaitTermination()
-    streamed = spark.read.parquet(base_path).select(*policy_stream.STREAM_COMPARED)
-    batch = base.build_base(policy_stream.with_read_nulls(rows)).select(*policy_stream.STREAM_COMPARED)
+    streamed = base.read_policy_base(spark, base_path)
+    batch = base.build_base(policy_stream.with_read_nulls(rows))
     assert streamed.count() == rows.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
