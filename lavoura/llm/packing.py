@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -32,6 +33,8 @@ REMEMBERED_WORDS = 500_000
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space that is too long for the matcher of the split pattern, which remembers every character it may give back.
+_LONG_GAP = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
 PIECE_FIELDS = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -59,11 +62,18 @@ class Tokens:
         self.known: dict[str, bytes] = {}  # b"" for a part that can't be tokenised by itself
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+        ids, start = [], 0
+        for gap in _LONG_GAP.finditer(text):
+            # A gap is one piece for the split pattern, but for its last character before a word.
+            end = gap.end() - (gap.end() < len(text))
+            ids += self.encoding.encode(text[start:gap.start()], allowed_special="all")
+            ids += self.encoding._encode_single_piece(text[gap.start():end])
+            start = end
+        return np.array(ids + self.encoding.encode(text[start:], allowed_special="all"), "<u4").tobytes()
 
     def learn(self, words: set[str]) -> None:
         """Remember the ids of words that follow a space."""
-        plain = [word for word in words if word and not word[0].isspace()]
+        plain = [word for word in words if word and not word[0].isspace() and not _LONG_GAP.search(word)]
         text = " ".join(["", *plain])
         if any(token in text for token in SPECIAL_TOKENS):
             plain = [word for word in plain if not any(token in word for token in SPECIAL_TOKENS)]

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lavoura.llm.words import read
+from lavoura.operators.barrier import derived_columns_barrier
 from lavoura.session import checkpointed
 
 DEFAULT_KEY = "set a secret key of your own"
@@ -37,15 +38,17 @@ _NO_NAME = (
     "The|An|And|But|He|She|It|They|We|You|In|On|At|To|Of|For|From|If|As|Is|Was|Has|This|That|When|Then|President|Speaker|"
     "Der|Die|Das|Er|Sie|Es|Und|Im|Am|Le|La|Les|Il|Elle|Et|El|Los|Las|Él|Ella|Y|Он|Она|Они|И|В|На|Но")
 _NAME_WORD = rf"(?!(?:{_NO_NAME}|{_TITLE})(?![\p{{L}}\p{{M}}'’]))\p{{Lu}}(?:['’]\p{{Lu}})?[\p{{L}}\p{{M}}]++"
-_INITIALS = r"(?:\p{Lu}(?:\. ?| ))*"
-_PARTICLES = r"(?:(?:von|van|der|den|de|del|della|di|da|do|dos|das|du|la|le|zu|ten|ter|al|el|bin|ibn) |d['’]|al-|el-)*"
-_NAME_GROUP = rf"{_INITIALS}{_PARTICLES}{_NAME_WORD}(?:-{_NAME_WORD})*"
-
-_EMAIL = r"(?<![\p{L}\p{M}\p{N}_.+-])[\p{L}\p{M}\p{N}_.+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
-_TITLES = rf"(?:(?:{_TITLE})(?:\.\s?|\s))+"
+# Repeated groups are possessive and few: Java's matcher takes a stack frame for each repeat that it may have to give
+# back, and an endless run of titles or initials would be read again from each of them.
+_INITIALS = r"(?:\p{Lu}(?:\. ?| )){0,8}+"
+_PARTICLES = r"(?:(?:von|van|der|den|de|del|della|di|da|do|dos|das|du|la|le|zu|ten|ter|al|el|bin|ibn) |d['’]|al-|el-){0,8}+"
+_NAME_GROUP = rf"{_INITIALS}{_PARTICLES}{_NAME_WORD}(?:-{_NAME_WORD}){{0,8}}+"
+
+_EMAIL = r"(?<![\p{L}\p{M}\p{N}_.+-])[\p{L}\p{M}\p{N}_.+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++){1,30}+"
+_TITLES = rf"(?:(?:{_TITLE})(?:\.\s?|\s)){{1,8}}+"
 _NAME = rf"\b{_TITLES}{_NAME_GROUP}(?: {_NAME_GROUP}){{0,3}}"
 # A name word in running text, with the initials before it.
-_UNTITLED = rf"(?<![\p{{L}}\p{{M}}\p{{N}}_])(?:\p{{Lu}}\. ?)*{_NAME_WORD}(?!\p{{N}})"
+_UNTITLED = rf"(?<![\p{{L}}\p{{M}}\p{{N}}_])(?:\p{{Lu}}\. ?){{0,8}}+{_NAME_WORD}(?!\p{{N}})"
 # The name of a credential up to its sign, with the quotes of JSON, also of JSON within a string.
 _CREDENTIAL_NAME = r"""(?i:password|passwd|pwd|secret|token|api[_-]?key)\\?["']?\s?[=:]\s?"""
 _CREDENTIAL = (
@@ -159,7 +162,7 @@ def _described(forms: DataFrame) -> DataFrame:
     titled = lambda titles: F.col("prefix").rlike(rf"(?<!\p{{L}})(?:{'|'.join(titles)})(?!\p{{L}})")
     gender = F.when(titled(FEMALE_TITLES), "female").when(titled(MALE_TITLES), "male").otherwise("given")
     words = lambda text: F.regexp_extract_all(text, F.lit(_NAME_WORD), F.lit(0))
-    given = F.size(words(F.regexp_extract(body, f"^{_INITIALS}{_NAME_WORD}(?:-{_NAME_WORD})*(?= )", 0)))
+    given = F.size(words(F.regexp_extract(body, f"^{_INITIALS}{_NAME_WORD}(?:-{_NAME_WORD}){{0,8}}+(?= )", 0)))
     part = lambda name, value: F.struct(name.alias("kind"), value.alias("value"))
     single = (
         F.when(kind.isin("phone", "card"), _digits(body)).when(kind == "email", F.lower(body))
@@ -167,10 +170,12 @@ def _described(forms: DataFrame) -> DataFrame:
         .when(kind == "address 6", _full_address(F.lower(body))).otherwise(body))
     parts = F.when(kind != "name", F.array(part(kind, single))).otherwise(F.transform(
         words(body), lambda word, at: part(F.when(at < given, gender).otherwise("surname"), F.lower(word))))
+    # Each step refers to the columns of the one before many times, so they stay apart in the plan.
+    for name, column in (("kind", _kind(F.col("mention"))), ("prefix", prefix),
+                         ("body", F.expr("substring(mention, length(prefix) + 1)")), ("parts", parts)):
+        forms = derived_columns_barrier(forms.withColumn(name, column))
     return (
-        forms.withColumn("kind", _kind(F.col("mention"))).withColumn("prefix", prefix)
-        .withColumn("body", F.expr("substring(mention, length(prefix) + 1)")).withColumn("parts", parts)
-        .where(body.rlike(r"[\p{L}\p{N}]") & ((kind != "card") | (_check_sum(_digits(body)) == 0)))
+        forms.where(body.rlike(r"[\p{L}\p{N}]") & ((kind != "card") | (_check_sum(_digits(body)) == 0)))
         .where((kind != "iban") | (_remainder(F.col("parts")[0]["value"]) == 1))
     )
 
@@ -189,34 +194,39 @@ def _account(value: Column, replaced: Column) -> Column:
     return F.overlay(start, F.lpad((98 - _remainder(start)).cast("string"), 2, "0"), 3, 2)
 
 
-def _stand_in(key: str, draw: int) -> Column:
-    """The draw-th stand-in of a row's (kind, value), from a keyed hash.
+def _with_stand_in(values: DataFrame, key: str, draw: int) -> DataFrame:
+    """Add the draw-th stand-in of each (kind, value), from a keyed hash.
 
     Later draws are longer, so there are always more stand-ins than values.
     """
-    kind, extra = F.col("kind"), max(0, draw + 1 - SAME_LENGTH_DRAWS)
-    value = F.concat("value", F.lit("0" * extra))
-    stream = F.sha2(F.concat_ws("\x00", F.lit(key), kind, "value", F.lit(str(draw))), 256)
+    kind, value, extra = F.col("kind"), F.col("longer"), max(0, draw + 1 - SAME_LENGTH_DRAWS)
+    stream, replaced = F.col("stream"), F.col("replaced")
+    rows = derived_columns_barrier(values.select(
+        "*", F.concat("value", F.lit("0" * extra)).alias("longer"),
+        F.sha2(F.concat_ws("\x00", F.lit(key), kind, "value", F.lit(str(draw))), 256).alias("stream")))
     number = lambda at: F.conv(F.substring(stream, 2 * (at % 32) + 1, F.lit(2)), 16, 10).cast("int")
-    pick = lambda letters, at: F.substring(F.lit(letters), number(at) % len(letters) + 1, F.lit(1))
-    letter = lambda old, at: reduce(
-        lambda done, item: done.when(old.rlike(f"[{item[0]}]"), pick(item[1], at)), _ALPHABETS,
-        F.when(F.lit(False), old)).otherwise(old)
-    replaced = F.array_join(F.transform(F.split(value, ""), letter), "")
+    pick = lambda letters, at: F.substring(letters, number(at) % F.length(letters) + 1, F.lit(1))
+    alphabet = lambda old: reduce(lambda done, item: done.when(old.rlike(f"[{item[0]}]"), item[1]), _ALPHABETS, F.when(F.lit(False), "")) \
+        .otherwise("")
+    letters = F.transform(F.split(value, ""), lambda old: F.struct(old.alias("old"), alphabet(old).alias("new")))
+    letter = F.transform(letters, lambda sign, at: F.when(sign["new"] == "", sign["old"]).otherwise(pick(sign["new"], at)))
+    rows = derived_columns_barrier(rows.withColumn("replaced", F.array_join(letter, "")))
+
     hexadecimal = F.substring(F.concat(stream, F.sha2(stream, 256)), F.lit(1), F.length(value))
-    local = F.substring_index(replaced, "@", 1)
     address = F.concat_ws(".", number(F.lit(0)) % 223 + 1, number(F.lit(1)), number(F.lit(2)), number(F.lit(3)))
     address_6 = F.concat(F.lit("2001:db8"), *(F.concat(F.lit(":"), F.substring(stream, 4 * i + 1, 4)) for i in range(6)))
-    syllables = lambda onsets, vowels: F.concat(*(pick(x, F.lit(i)) for i, x in enumerate((onsets, vowels) * (3 + draw))))
+    syllables = lambda onsets, vowels: F.array_join(F.transform(F.sequence(F.lit(0), F.lit(2 * (3 + draw) - 1)), lambda at: pick(
+        F.when(at % 2 == 0, onsets).otherwise(vowels), at)), "")
     ending = lambda female, male, surname: F.when(kind == "female", female).when(kind == "male", male).otherwise(surname)
     name = F.when(value.rlike(r"\p{IsCyrillic}"), F.concat(syllables("бвгдзклмнпрст", "аеиоу"), ending("на", "н", "ров"))) \
         .otherwise(F.concat(syllables("bdfgklmnprstvz", "aeiou"), ending("na", "n", "rell")))
-    return (
-        F.when(kind == "email", F.concat(local, F.lit("@"), F.substring(stream, 33, 8), F.lit(".example.org")))
+    return rows.withColumn("stand_in", (
+        F.when(kind == "email", F.concat(F.substring_index(replaced, "@", 1), F.lit("@"), F.substring(stream, 33, 8), F.lit(".example.org")))
         .when(kind == "address", address_6 if extra else address).when(kind == "address 6", address_6)
         .when(kind.isin("female", "male", "surname"), name)
         .when((kind == "credential") & value.rlike("^[0-9a-f]+$"), hexadecimal)
         .when(kind == "card", _card(value, replaced)).when(kind == "iban", _account(value, replaced)).otherwise(replaced))
+    ).drop("longer", "stream", "replaced")
 
 
 def assigned(values: DataFrame, key: str) -> DataFrame:
@@ -229,7 +239,7 @@ def assigned(values: DataFrame, key: str) -> DataFrame:
     taken, left, done = values.select("kind", F.col("value").alias("stand_in")), values, []
     for draw in count():
         first = Window.partitionBy("kind", "stand_in").orderBy("value")
-        drawn = left.withColumn("stand_in", _stand_in(key, draw)).withColumn("place", F.row_number().over(first))
+        drawn = _with_stand_in(left, key, draw).withColumn("place", F.row_number().over(first))
         drawn = checkpointed(drawn.join(taken.withColumn("used", F.lit(True)), ["kind", "stand_in"], "left"))
         free = (F.col("place") == 1) & F.col("used").isNull()
         settled = drawn.where(free).select("kind", "value", "stand_in")
@@ -282,7 +292,7 @@ def replacements(found: DataFrame, key: str) -> DataFrame:
 def _without_names(text: Column, own: Column, key: str) -> Column:
     """Text with the own names, which are in lower case, replaced by those of new_by_name."""
     def replaced(between: Column, found: Column) -> Column:
-        word = F.regexp_replace(found, r"^(?:\p{Lu}\. ?)+", "")
+        word = F.regexp_replace(found, r"^(?:\p{Lu}\. ?)++", "")
         initials = F.substring(found, F.lit(1), F.length(found) - F.length(word))
         new = F.when(F.array_contains(own, F.lower(word)), F.col("new_by_name")[F.lower(word)])
         return F.concat(between, F.coalesce(F.concat(_other_initials(initials, key), new), found, F.lit("")))
@@ -301,29 +311,27 @@ def with_stand_ins(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
     they are. Repeated rows, and null ids, are replaced alike. 13 to 19 digits count as a card
     number, and account numbers as such, only if their check digits are right.
     """
-    text = F.col("text")
+    text, own_text = F.col("text"), F.col("row")["text"]
     suspect = F.coalesce((text.rlike(_SIGN) | text.rlike(_WORD_SIGN)) & text.rlike(PATTERN), F.lit(False))
-    touched = docs.where(suspect)
-    found = checkpointed(touched.select(
-        F.col("doc_id").alias("found_in"), F.explode(F.array_distinct(mentions(F.col("text")))).alias("mention")))
-    by_document = found.join(replacements(found, key), "mention").groupBy("found_in").agg(
+    # Rows without an id are told apart by their text.
+    place = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), text))
+    touched = docs.where(suspect).select(F.struct(*docs.columns).alias("row"), place.alias("place"))
+    found = checkpointed(touched.select("place", F.explode(F.array_distinct(mentions(own_text))).alias("mention")))
+    by_document = found.join(replacements(found, key), "mention").groupBy("place").agg(
         F.map_from_entries(F.collect_set(F.struct("mention", "replacement"))).alias("new_by_mention"),
         F.array_sort(F.flatten(F.collect_set("names"))).alias("names"))
     first = F.filter("names", lambda name, at: (at == 0) | (name["word"] != F.get("names", at - 1)["word"]))
-    by_document = by_document.select("found_in", "new_by_mention", F.map_from_entries(first).alias("new_by_name"))
-    titled = F.array_join(F.regexp_extract_all("text", F.lit(_NAME), F.lit(0)), "\n")
+    by_document = by_document.select("place", "new_by_mention", F.map_from_entries(first).alias("new_by_name"))
+    titled = F.array_join(F.regexp_extract_all(own_text, F.lit(_NAME), F.lit(0)), "\n")
     own = F.when(F.size("new_by_name") > 0, F.transform(
         F.regexp_extract_all(titled, F.lit(_NAME_WORD), F.lit(0)), lambda word: F.lower(word)))
-    text = F.array_join(F.zip_with(
-        F.split("text", PATTERN), mentions(F.col("text")), lambda between, mention: F.concat(
-            F.when(F.size("own_names") > 0, _without_names(between, F.col("own_names"), key)).otherwise(between),
-            F.coalesce(F.col("new_by_mention")[mention], mention, F.lit("")))), "")
-    replaced = (
-        touched.join(by_document, F.col("doc_id").eqNullSafe(F.col("found_in")), "left")
-        .withColumn("own_names", own)
-        .withColumn("text", F.when(F.col("new_by_mention").isNull(), F.col("text")).otherwise(text))
-        .select(*docs.columns)
-    )
+    parted = derived_columns_barrier(touched.join(by_document, "place", "left").select(
+        "row", "new_by_mention", "new_by_name", own.alias("own_names"),
+        F.when(F.col("new_by_mention").isNotNull(), F.split(own_text, PATTERN)).alias("between"), mentions(own_text).alias("mentions")))
+    text = F.array_join(F.zip_with("between", "mentions", lambda between, mention: F.concat(
+        F.when(F.size("own_names") > 0, _without_names(between, F.col("own_names"), key)).otherwise(between),
+        F.coalesce(F.col("new_by_mention")[mention], mention, F.lit("")))), "")
+    replaced = parted.select(F.col("row").withField("text", F.coalesce(text, own_text)).alias("row")).select("row.*")
     return docs.where(~suspect).unionByName(replaced)
 
 
