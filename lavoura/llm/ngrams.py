@@ -30,6 +30,8 @@ from lavoura.session import checkpointed, scratch_folder
 BLOCK = 2000
 COUNT_GROUPS = 128
 LEAF = 32
+# Marks that a task holds before it links their documents.
+HELD_MARKS = 500_000
 
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15
@@ -120,34 +122,41 @@ def links_by_mark(marks: np.ndarray, firsts: np.ndarray, ids: np.ndarray) -> tup
 def coarse_links(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) that connect all documents with a common mark, a few per document.
 
-    Every batch links its own documents first and passes on one document per mark, so a mark
-    that a third of all documents have reaches its bucket once per batch.
+    Some hundred thousand marks at a time, documents are linked where they are read, and one
+    document per mark is passed on. So a mark that a third of all documents have reaches its
+    bucket a few times per task.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     names = ["bucket", "marks", "firsts", "ids"]
 
+    def linked(found: list[np.ndarray], doc_ids: np.ndarray) -> pa.RecordBatch:
+        counts = [len(own) for own in found]
+        marks, ids = np.concatenate([np.empty(0, np.uint64), *found]), np.repeat(doc_ids, counts)
+        firsts = np.repeat(np.array([own.min() if len(own) else 0 for own in found], np.uint64), counts)
+        kept, links = links_by_mark(marks, firsts, ids)
+        kept = kept[np.argsort(marks[kept] % np.uint64(buckets), kind="stable")]
+        ends = np.searchsorted(marks[kept] % np.uint64(buckets), np.arange(buckets + 1, dtype=np.uint64))
+        rows = [(i, *(column[kept[start:end]].tobytes() for column in (marks, firsts, ids)))
+                for i, (start, end) in enumerate(zip(ends, ends[1:])) if start < end]
+        if len(links):
+            rows.append((int(links[0, 0]) % buckets, b"", b"", links.astype(np.int64).tobytes()))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(column, kind) for column, kind in zip(
+                zip(*rows) if rows else [()] * 4, (pa.int32(), *[pa.binary()] * 3))], names)
+
     def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, starts = Shingles(words), size_classes(percent, 1000)
         for batch in batches:
-            found = [np.empty(0, np.uint64)]
-            for text in batch.column("text"):
+            doc_ids, found, held, first = batch.column("doc_id").to_numpy(), [], 0, 0
+            for at, text in enumerate(batch.column("text"), 1):
                 own = shingles.of(text.as_py())
                 if len(own) * 200 // percent >= starts[-2]:
                     starts = size_classes(percent, 4 * len(own))
                 found.append(group_marks(own, percent, starts))
-            counts = [len(own) for own in found[1:]]
-            marks, ids = np.concatenate(found), np.repeat(batch.column("doc_id").to_numpy(), counts)
-            firsts = np.repeat(np.array([own.min() if len(own) else 0 for own in found[1:]], np.uint64), counts)
-            kept, links = links_by_mark(marks, firsts, ids)
-            kept = kept[np.argsort(marks[kept] % np.uint64(buckets), kind="stable")]
-            ends = np.searchsorted(marks[kept] % np.uint64(buckets), np.arange(buckets + 1, dtype=np.uint64))
-            rows = [(i, *(column[kept[start:end]].tobytes() for column in (marks, firsts, ids)))
-                    for i, (start, end) in enumerate(zip(ends, ends[1:])) if start < end]
-            if len(links):
-                rows.append((int(links[0, 0]) % buckets, b"", b"", links.astype(np.int64).tobytes()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(
-                    zip(*rows) if rows else [()] * 4, (pa.int32(), *[pa.binary()] * 3))], names)
+                held += len(found[-1])
+                if held >= HELD_MARKS or at == len(doc_ids):
+                    yield linked(found, doc_ids[first:at])
+                    found, held, first = [], 0, at
 
     def link(table: pa.Table) -> pa.Table:
         rows = list(zip(*(table.column(name).to_pylist() for name in names[1:])))
@@ -259,11 +268,12 @@ def classes(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingles(words)
         for batch in batches:
-            sets = [shingles.of(text.as_py()) for text in batch.column("text")]
-            prints = [[int(np.add.reduce(_mixed(own + np.uint64(salt)))) for own in sets] for salt in (1, 2)]
+            prints = np.zeros((3, batch.num_rows), np.uint64)
+            for at, text in enumerate(batch.column("text")):
+                own = shingles.of(text.as_py())
+                prints[:, at] = len(own), *(np.add.reduce(_mixed(own + np.uint64(salt))) for salt in (1, 2))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(own) for own in sets], pa.int64()),
-                 *(pa.array(np.array(column, np.uint64).view(np.int64)) for column in prints)],
+                [batch.column("doc_id"), *(pa.array(column) for column in prints.view(np.int64))],
                 ["doc_id", "n_shingles", "print", "other_print"])
 
     rows = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
