@@ -27,7 +27,7 @@ from lavoura.llm.words import read
 from lavoura.session import checkpointed, scratch_folder
 
 # Documents of a coarse class that are searched in one piece; larger classes go in pairs of blocks.
-BLOCK = 2000
+BLOCK = 3000
 COUNT_GROUPS = 128
 LEAF = 32
 # Marks that a task holds before it links their documents.
@@ -134,7 +134,8 @@ def coarse_links(docs: DataFrame, words: int, percent: int) -> DataFrame:
         marks, ids = np.concatenate([np.empty(0, np.uint64), *found]), np.repeat(doc_ids, counts)
         firsts = np.repeat(np.array([own.min() if len(own) else 0 for own in found], np.uint64), counts)
         kept, links = links_by_mark(marks, firsts, ids)
-        kept = kept[np.argsort(marks[kept] % np.uint64(buckets), kind="stable")]
+        # A document's marks for one bucket go together, so that its repeated id takes hardly any space.
+        kept = kept[np.lexsort((ids[kept], marks[kept] % np.uint64(buckets)))]
         ends = np.searchsorted(marks[kept] % np.uint64(buckets), np.arange(buckets + 1, dtype=np.uint64))
         rows = [(i, *(column[kept[start:end]].tobytes() for column in (marks, firsts, ids)))
                 for i, (start, end) in enumerate(zip(ends, ends[1:])) if start < end]
