@@ -230,8 +230,10 @@ def verified_links(docs: DataFrame, members: DataFrame, words: int, percent: int
     starts = F.array(*(F.lit(start) for start in size_classes(percent, 10**9)))
     own = F.size(F.filter(starts, lambda start: start <= F.col("n_shingles")))
     group = ["component", "level"]
-    members = members.withColumn("own", own).withColumn("level", F.explode(F.array("own", F.col("own") + 1))).drop("own")
-    sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = members.withColumn("own", own).withColumn("level", F.explode(F.array("own", F.col("own") + 1)))
+    # A group of smaller documents only has been searched one class below.
+    sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.max(F.col("own") == F.col("level")).alias("new")) \
+        .where("n > 1 AND new").drop("new")
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     pair = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
         F.least("block", other).alias("i"), F.greatest("block", other).alias("j")))
