@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lavoura.llm.components import connected
-from lavoura.llm.words import read
+from lavoura.llm.words import bound_batches, read
 from lavoura.session import checkpointed, scratch_folder
 
 # Documents of a coarse class that are searched in one piece; larger classes go in pairs of blocks.
@@ -31,7 +31,7 @@ BLOCK = 3000
 COUNT_GROUPS = 128
 LEAF = 32
 # Marks that a task holds before it links their documents.
-HELD_MARKS = 500_000
+HELD_MARKS = 250_000
 
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15
@@ -279,6 +279,7 @@ def classes(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 [batch.column("doc_id"), *(pa.array(column) for column in prints.view(np.int64))],
                 ["doc_id", "n_shingles", "print", "other_print"])
 
+    bound_batches(docs.sparkSession)
     rows = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     sets = checkpointed(rows.mapInArrow(describe, "doc_id long, n_shingles long, print long, other_print long"))
     same = ["n_shingles", "print", "other_print"]

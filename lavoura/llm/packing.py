@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lavoura.llm.words import read
+from lavoura.llm.words import bound_batches, read
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 0
@@ -196,6 +196,7 @@ def packed(docs: DataFrame, name: Column, ranks: str, capacity: int = SEQUENCE_T
     sequence unfilled. A null or empty text is one closing token. Repeated rows are packed as
     documents of their own. No rows give no pieces.
     """
+    bound_batches(docs.sparkSession)
     name_type = docs.select(name.alias("doc_id")).schema[0].dataType.simpleString()
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lavoura.llm.words import read
+from lavoura.llm.words import bound_batches, read
 from lavoura.session import checkpointed
 
 MIN_WORDS = 50
@@ -69,6 +69,7 @@ def host_of(source: Column) -> Column:
 
 def measured(docs: DataFrame, *kept: Column) -> DataFrame:
     """The kept columns, each document's measures, its host and whether its own rules fail."""
+    bound_batches(docs.sparkSession)
     rows = docs.select(*kept, host_of(F.col("source")).alias("host"),
                        text_measures(F.col("text").cast("binary")).alias("measures"))
     words, repeated = F.col("measures.n_words"), F.col("measures.n_repeat_words")

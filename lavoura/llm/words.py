@@ -11,12 +11,25 @@ from lavoura.sources.tables import table_path
 # and carriage return. On UTF-8 bytes, bytes.split() cuts at the same six characters.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+# Bytes of text that go to a Python worker at once.
+BATCH_BYTES = 8 << 20
+
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table's Parquet file or folder, as it is."""
     return spark.read.parquet(table_path(folder, name))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Send texts to Python workers in batches of a few megabytes, however long the texts are.
+
+    Both the executor and its workers hold whole batches, for every task they run.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if int(spark.conf.get(setting).rstrip("b")) > BATCH_BYTES:
+        spark.conf.set(setting, str(BATCH_BYTES))
+
+
 def word_count(text: Column) -> Column:
     """Number of words in a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
