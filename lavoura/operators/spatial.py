@@ -23,9 +23,12 @@ from lavoura.sources.polygons import polygon_edges
 DEFAULT_BROADCAST_LIMIT = 512 * 1024 * 1024
 
 
-def bucket_polygons(prepared: DataFrame, keys: list[str], size: float) -> DataFrame:
-    """One row per (polygon, bucket) with the edges relevant to points in that bucket."""
-    s = float(size)
+def bucket_polygons(prepared: DataFrame, keys: list[str], size: float | Column) -> DataFrame:
+    """One row per (polygon, bucket) with the edges relevant to points in that bucket.
+
+    The size may differ by polygon, as an expression of the keys.
+    """
+    s = F.lit(size)
     with_range = prepared.select(
         *keys, "edges",
         F.floor(F.col("xmin") / s).alias("_bx0"), F.floor(F.col("xmax") / s).alias("_bx1"),
@@ -48,8 +51,8 @@ def bucket_polygons(prepared: DataFrame, keys: list[str], size: float) -> DataFr
     return cells.select(*keys, "bucket_x", "bucket_y", relevant.alias("edges"))
 
 
-def point_bucket(x: Column, y: Column, size: float) -> tuple[Column, Column]:
-    s = float(size)
+def point_bucket(x: Column, y: Column, size: float | Column) -> tuple[Column, Column]:
+    s = F.lit(size)
     return F.floor(x / s), F.floor(y / s)
 
 
@@ -93,6 +96,23 @@ def fitted_buckets(polygons: DataFrame, keys: list[str], default_size: float) ->
     return bucket_polygons(prepared, keys, size), size
 
 
+def levelled_buckets(polygons: DataFrame, keys: list[str]) -> DataFrame:
+    """Decode the polygons once and cut each into buckets that suit its own extent.
+
+    The bucket edge is 2 to the power of bucket_level: at most the longer side of the polygon's
+    bounding box, and over half of it. So a polygon touches at most nine buckets, however much
+    polygons differ in size. Polygons without extent contain no point and are left out.
+    """
+    extent = F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin"))
+    prepared = checkpointed(polygon_edges(polygons, keys)).where(extent > 0) \
+        .withColumn("bucket_level", F.floor(F.log2(extent)).cast("int"))
+    return bucket_polygons(prepared, [*keys, "bucket_level"], _level_size("bucket_level"))
+
+
+def _level_size(level: str) -> Column:
+    return F.pow(F.lit(2.0), F.col(level))
+
+
 def estimated_bytes(buckets: DataFrame, keys: list[str]) -> int:
     """Approximate in-memory size of a bucketed polygon table (one small aggregate job)."""
     stats = buckets.agg(
@@ -105,21 +125,31 @@ def estimated_bytes(buckets: DataFrame, keys: list[str]) -> int:
 
 
 def join_points_to_polygons(points: DataFrame, x: str, y: str, buckets: DataFrame, keys: list[str],
-                            bucket_size: float, how: str = "inner", tolerance: float = 0.0,
+                            bucket_size: float | None = None, how: str = "inner", tolerance: float = 0.0,
                             broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """Attach the polygon keys of every polygon strictly containing each point.
 
     `how` is 'inner' (points in no polygon are dropped) or 'left' (they keep null keys).
     A point inside several overlapping polygons gives one row per polygon.
+    Without a bucket_size, the buckets are levelled ones: each point looks into one bucket of
+    every level that occurs. Only inner joins can do that.
     """
+    levelled = bucket_size is None
+    if levelled and how != "inner":
+        raise ValueError("levelled buckets serve inner joins only")
     # Decode and cut the polygons once: the size check and the join read the same files.
     buckets = checkpointed(buckets)
+    if levelled:
+        # One small row per level; there are about as many as grids of different cell size.
+        levels = [F.lit(row["bucket_level"]) for row in buckets.select("bucket_level").distinct().collect()]
+        points = points.withColumn("_p_level", F.explode(F.array(*levels).cast("array<int>")))
+        bucket_size = _level_size("_p_level")
     bx, by = point_bucket(F.col(x), F.col(y), bucket_size)
     pts = points.withColumn("_px_bucket", bx).withColumn("_py_bucket", by)
     right = buckets.select(
         *[F.col(k).alias(f"_poly_{k}") for k in keys],
         F.col("bucket_x").alias("_poly_bx"), F.col("bucket_y").alias("_poly_by"),
-        F.col("edges").alias("_poly_edges"),
+        F.col("edges").alias("_poly_edges"), *([F.col("bucket_level").alias("_poly_level")] if levelled else []),
     )
     if estimated_bytes(buckets, keys) <= broadcast_limit:
         right = F.broadcast(right)
@@ -127,6 +157,8 @@ def join_points_to_polygons(points: DataFrame, x: str, y: str, buckets: DataFram
         (F.col("_px_bucket") == F.col("_poly_bx")) & (F.col("_py_bucket") == F.col("_poly_by"))
         & strictly_inside(F.col(x), F.col(y), F.col("_poly_edges"), tolerance)
     )
+    if levelled:
+        cond = (F.col("_p_level") == F.col("_poly_level")) & cond
     joined = pts.join(right, cond, how)
-    return joined.drop("_px_bucket", "_py_bucket", "_poly_bx", "_poly_by", "_poly_edges") \
+    return joined.drop("_px_bucket", "_py_bucket", "_p_level", "_poly_bx", "_poly_by", "_poly_edges", "_poly_level") \
         .withColumnsRenamed({f"_poly_{k}": k for k in keys})

@@ -21,7 +21,7 @@ from lavoura.operators.competition import dense_rank_desc, hhi_of_members, singl
 from lavoura.operators.locations import (
     POINT_SUMS, cell_summary_rows, claim_ratios, join_on, peril_leader, period_rows, round_columns,
 )
-from lavoura.operators.spatial import fitted_buckets, join_points_to_polygons
+from lavoura.operators.spatial import join_points_to_polygons, levelled_buckets
 from lavoura.plans.points import accepted_points
 from lavoura.session import checkpointed
 from lavoura.sources.tables import policy_rows, read_table
@@ -29,10 +29,7 @@ from lavoura.sources.tables import policy_rows, read_table
 GRID_COLUMNS = ("id", "left", "top", "right", "bottom", "srid", "geometry")
 CELL = ["grade", "periodo", "grid_id"]
 
-# Bucket edge used when a grid has no polygon to size it from: projected grids (metres)
-# and geographic grids (degrees); and the boundary tolerance in grid units.
-GRID_BUCKET_METRES = 10_000.0
-GRID_BUCKET_DEGREES = 0.1
+# Points this close to an edge of a projected grid's cell count as on it.
 GRID_EDGE_TOLERANCE_METRES = 1e-3
 
 
@@ -70,10 +67,6 @@ def require_valid_grids(grids: DataFrame) -> list[tuple[str, int]]:
     return [(r["grade"], int(r["srid"])) for r in srids]
 
 
-def _bucket_size(srid: int) -> float:
-    return GRID_BUCKET_DEGREES if srid in config.GEOGRAPHIC_SRIDS else GRID_BUCKET_METRES
-
-
 def _tolerance(srid: int) -> float:
     return 1e-10 if srid in config.GEOGRAPHIC_SRIDS else GRID_EDGE_TOLERANCE_METRES
 
@@ -89,11 +82,11 @@ def points_in_cells(points: DataFrame, grids: DataFrame) -> DataFrame:
         grades = [g for g, s in pairs if s == srid]
         cells = grids.where(F.col("grade").isin(*grades) & (F.col("srid") == srid)).select(
             "grade", F.col("id").alias("grid_id"), "geometry")
-        buckets, size = fitted_buckets(cells, ["grade", "grid_id"], _bucket_size(srid))
+        buckets = levelled_buckets(cells, ["grade", "grid_id"])
         x, y = project(F.col("longitude"), F.col("latitude"), srid)
         projected = points.withColumn("_gx", x).withColumn("_gy", y)
         joined = join_points_to_polygons(
-            projected, "_gx", "_gy", buckets, ["grade", "grid_id"], size, how="inner", tolerance=_tolerance(srid),
+            projected, "_gx", "_gy", buckets, ["grade", "grid_id"], tolerance=_tolerance(srid),
         ).drop("_gx", "_gy")
         out = joined if out is None else out.unionByName(joined)
     return checkpointed(out)

@@ -67,7 +67,9 @@ def polygon_edges(polygons: DataFrame, keys: list[str], geometry: str = "geometr
                     out[k].append(pdf[k].iat[i])
                 for c, values in zip(coords, edges):
                     out[c].append(values)
-            yield pd.DataFrame(out, columns=[f.name for f in schema.fields])
+            # Empty columns would lose their list type.
+            if out["x1"]:
+                yield pd.DataFrame(out, columns=[f.name for f in schema.fields])
 
     # Polygon tables are small files of much work per row, so they are dealt over all cores.
     cores = polygons.sparkSession.sparkContext.defaultParallelism
@@ -81,7 +83,3 @@ def polygon_edges(polygons: DataFrame, keys: list[str], geometry: str = "geometr
         F.greatest(F.array_max("x1"), F.array_max("x2")).alias("xmax"),
         F.greatest(F.array_max("y1"), F.array_max("y2")).alias("ymax"),
     )
-
-
-def bbox_extent(prepared: DataFrame) -> DataFrame:
-    return prepared.select(F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin")).alias("extent"))

@@ -96,3 +96,28 @@ def test_fitted_buckets_give_the_same_join(spark, polygons):
     a = {(r["id"], r["pid"]) for r in join_points_to_polygons(df, "x", "y", fitted, ["pid"], size).collect()}
     b = {(r["id"], r["pid"]) for r in join_points_to_polygons(df, "x", "y", fixed, ["pid"], 40.0).collect()}
     assert a == b and a
+
+
+def test_polygons_of_any_size_touch_few_buckets(spark):
+    from lavoura.operators.spatial import levelled_buckets
+
+    # Made-up squares from 0.01 to 10,000 wide around one place, the smallest inside all others, and one without extent.
+    squares = {f"{side:g}": _square(5 - side / 3, 7 - side / 3, side) for side in (0.01, 0.5, 1.0, 3.0, 64.0, 10_000.0)}
+    rows = [(key, bytearray(polygon_wkb([ring]))) for key, ring in (squares | {"none": _square(5, 7, 0)}).items()]
+    buckets = levelled_buckets(spark.createDataFrame(rows, "pid string, geometry binary"), ["pid"])
+    per_polygon = {row["pid"]: row["count"] for row in buckets.groupBy("pid").count().collect()}
+    assert set(per_polygon) == set(squares) and max(per_polygon.values()) <= 9
+
+    rng = random.Random(3)
+    spreads = (0.01, 1.0, 50.0, 9_000.0)
+    pts = [(i, 5 + rng.uniform(-1, 1) * spreads[i % 4], 7 + rng.uniform(-1, 1) * spreads[i % 4]) for i in range(800)]
+    df = spark.createDataFrame(pts, "id long, x double, y double")
+    joined = join_points_to_polygons(df, "x", "y", buckets, ["pid"])
+    assert joined.columns == ["id", "x", "y", "pid"]
+    expected = sorted((i, key) for i, x, y in pts for key, ring in squares.items() if _inside(x, y, [ring]))
+    assert sorted((row["id"], row["pid"]) for row in joined.collect()) == expected
+    shuffled = join_points_to_polygons(df, "x", "y", buckets, ["pid"], broadcast_limit=0)
+    assert sorted((row["id"], row["pid"]) for row in shuffled.collect()) == expected
+    assert join_points_to_polygons(df, "x", "y", buckets.where("false"), ["pid"]).count() == 0
+    with pytest.raises(ValueError):
+        join_points_to_polygons(df, "x", "y", buckets, ["pid"], how="left")
