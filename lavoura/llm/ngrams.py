@@ -2,10 +2,10 @@
 
 Every pair above the threshold is found, without comparing all pairs:
 
-1. Shingles are hashed into groups, as many as two similar documents can differ in shingles,
-   and a few more. So similar documents have some group in common, shingle for shingle, while
-   a passage that many documents share hardly ever fills a whole group. Documents with a
-   common group form coarse classes.
+1. Shingles are hashed into groups, half as many again as two similar documents can differ in
+   shingles. So similar documents have many groups in common, shingle for shingle, and one of
+   those is among the largest groups of both. A passage that many documents share hardly ever
+   fills a large group. Documents with a common large group form coarse classes.
 2. Inside a coarse class, documents are points of shingle counts per group, kept in an R-tree.
    The summed minima of two points bound their overlap; pairs that survive the bound, and
    aren't in one class already, are verified on the shingles.
@@ -26,8 +26,10 @@ from lavoura.llm.components import connected
 from lavoura.llm.words import bound_batches, read
 from lavoura.session import checkpointed, scratch_folder
 
-# Documents of a coarse class that are searched in one piece; larger classes go in pairs of blocks.
-BLOCK = 3000
+# Shingles of a coarse class that is searched in one piece; larger classes go by size, in pairs of blocks.
+BLOCK = 6_000_000
+# A document's work and memory besides its shingles, counted in shingles.
+DOCUMENT = 200
 COUNT_GROUPS = 128
 LEAF = 32
 # Marks that a task holds before it links their documents.
@@ -82,22 +84,22 @@ def group_marks(shingles: np.ndarray, percent: int, starts: list[int]) -> np.nda
     """Marks such that two different sets with similarity of percent or more share at least one.
 
     Both sets use the groups of the larger one's size class. At most `apart` groups can differ,
-    so at least `spare` groups are alike. Should all of those be empty, both sets have that
-    many empty groups, and share the mark for it.
+    so of `apart + spare` groups at least `spare` are alike. In one order for all sets, here
+    by falling size, the first of those stands among the first `apart + 1` groups of both sets.
+    Small and empty groups, which sets have in common by chance, come last and give no marks.
     """
     marks, own = [], int(np.searchsorted(starts, len(shingles), "right")) - 1
     for level in (own, own + 1):
         apart = 2 * (starts[level + 1] - 1) * (100 - percent) // (100 + percent)
         if not apart or not len(shingles):
             continue
-        spare = 2 + apart // 16
-        count = apart + spare
-        group = ((shingles >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
-        first = np.flatnonzero(np.diff(group, prepend=np.uint64(count)))
-        content = np.add.reduceat(_mixed(shingles), first) + group[first] * np.uint64(_BASE)
-        marks.append(_mixed(content + np.uint64(level * 0x5851F42D4C957F2D & _MASK)))
-        if count - len(first) >= spare:
-            marks.append(np.array([level], np.uint64))
+        count = apart + 2 + apart // 2
+        group = (((shingles >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)).astype(np.int64)
+        first = np.flatnonzero(np.diff(group, prepend=-1))
+        content = np.arange(count, dtype=np.uint64) * np.uint64(_BASE) + np.uint64(level * 0x5851F42D4C957F2D & _MASK)
+        content[group[first]] += np.add.reduceat(_mixed(shingles), first)
+        content = _mixed(content)
+        marks.append(content[np.lexsort((content, -np.bincount(group, minlength=count)))[:apart + 1]])
     return np.concatenate(marks) if marks else np.empty(0, np.uint64)
 
 
@@ -119,6 +121,17 @@ def links_by_mark(marks: np.ndarray, firsts: np.ndarray, ids: np.ndarray) -> tup
     return order[leaders], np.unique(np.stack([ids, leader], 1)[linked & (ids != leader)], axis=0)
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """The upper six bytes of 64-bit hashes, which tell them apart within a bucket."""
+    return numbers.astype("<u8").view("<u2").reshape(-1, 4)[:, 1:].tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    numbers = np.zeros((len(data) // 6, 4), "<u2")
+    numbers[:, 1:] = np.frombuffer(data, "<u2").reshape(-1, 3)
+    return numbers.view("<u8").ravel()
+
+
 def coarse_links(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) that connect all documents with a common mark, a few per document.
 
@@ -127,23 +140,30 @@ def coarse_links(docs: DataFrame, words: int, percent: int) -> DataFrame:
     bucket a few times per task.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    names = ["bucket", "marks", "firsts", "ids"]
+    names = ["bucket", "marks", "counts", "firsts", "ids"]
 
     def linked(found: list[np.ndarray], doc_ids: np.ndarray) -> pa.RecordBatch:
         counts = [len(own) for own in found]
         marks, ids = np.concatenate([np.empty(0, np.uint64), *found]), np.repeat(doc_ids, counts)
         firsts = np.repeat(np.array([own.min() if len(own) else 0 for own in found], np.uint64), counts)
         kept, links = links_by_mark(marks, firsts, ids)
-        # A document's marks for one bucket go together, so that its repeated id takes hardly any space.
-        kept = kept[np.lexsort((ids[kept], marks[kept] % np.uint64(buckets)))]
-        ends = np.searchsorted(marks[kept] % np.uint64(buckets), np.arange(buckets + 1, dtype=np.uint64))
-        rows = [(i, *(column[kept[start:end]].tobytes() for column in (marks, firsts, ids)))
-                for i, (start, end) in enumerate(zip(ends, ends[1:])) if start < end]
+        # A document's marks for one bucket go together, with its id and first mark once.
+        bucket = (marks[kept] % np.uint64(buckets)).astype(np.int64)
+        order = np.lexsort((ids[kept], bucket))
+        kept, bucket = kept[order], bucket[order]
+        marks, firsts, ids = marks[kept], firsts[kept], ids[kept]
+        new = np.ones(len(kept), bool)
+        new[1:] = (bucket[1:] != bucket[:-1]) | (ids[1:] != ids[:-1])
+        runs = np.flatnonzero(new)
+        counts, firsts, ids = np.diff(np.append(runs, len(kept))).astype(np.uint32), firsts[runs], ids[runs]
+        ends, run_ends = (np.searchsorted(own, np.arange(buckets + 1)) for own in (bucket, bucket[runs]))
+        rows = [(i, packed(marks[start:end]), counts[run:last].tobytes(), packed(firsts[run:last]), ids[run:last].tobytes())
+                for i, (start, end, run, last) in enumerate(zip(ends, ends[1:], run_ends, run_ends[1:])) if start < end]
         if len(links):
-            rows.append((int(links[0, 0]) % buckets, b"", b"", links.astype(np.int64).tobytes()))
+            rows.append((int(links[0, 0]) % buckets, b"", b"", b"", links.astype(np.int64).tobytes()))
         return pa.RecordBatch.from_arrays(
             [pa.array(column, kind) for column, kind in zip(
-                zip(*rows) if rows else [()] * 4, (pa.int32(), *[pa.binary()] * 3))], names)
+                zip(*rows) if rows else [()] * 5, (pa.int32(), *[pa.binary()] * 4))], names)
 
     def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, starts = Shingles(words), size_classes(percent, 1000)
@@ -161,15 +181,16 @@ def coarse_links(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     def link(table: pa.Table) -> pa.Table:
         rows = list(zip(*(table.column(name).to_pylist() for name in names[1:])))
-        marks, firsts = (np.frombuffer(b"".join(row[i] for row in rows), np.uint64) for i in (0, 1))
-        ids = np.frombuffer(b"".join(ids for marks, _, ids in rows if marks), np.int64)
-        known = np.frombuffer(b"".join(ids for marks, _, ids in rows if not marks), np.int64).reshape(-1, 2)
-        links = np.concatenate([known, links_by_mark(marks, firsts, ids)[1]])
+        marks, firsts = (unpacked(b"".join(row[i] for row in rows)) for i in (0, 2))
+        counts = np.frombuffer(b"".join(row[1] for row in rows), np.uint32)
+        ids = np.frombuffer(b"".join(row[3] for row in rows if row[0]), np.int64)
+        known = np.frombuffer(b"".join(row[3] for row in rows if not row[0]), np.int64).reshape(-1, 2)
+        links = np.concatenate([known, links_by_mark(marks, np.repeat(firsts, counts), np.repeat(ids, counts))[1]])
         return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
     rows = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return rows.mapInArrow(mark, "bucket int, marks binary, firsts binary, ids binary").groupBy("bucket").applyInArrow(
-        link, "a long, b long")
+    return rows.mapInArrow(mark, "bucket int, marks binary, counts binary, firsts binary, ids binary") \
+        .groupBy("bucket").applyInArrow(link, "a long, b long")
 
 
 class CountTree:
@@ -221,25 +242,28 @@ def spanning_links(ids: np.ndarray, sets: list[np.ndarray], sides: np.ndarray, p
 def verified_links(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """Spanning links (a, b) inside the coarse classes of members (doc_id, n_shingles, component).
 
-    Linked documents are of the same or of neighbouring size classes, so each goes to its own
-    and the next one, and a coarse class is searched by size class. Small groups share tasks.
-    A group above BLOCK documents is dealt into blocks, and every pair of blocks is a task of
-    its own, so no task holds more than two blocks of one group.
+    A class of up to BLOCK shingles is searched in one piece, and small classes share tasks. A
+    larger one is searched by size class: linked documents are of the same or of neighbouring
+    ones, so each goes to its own and the next. What is still above BLOCK is dealt into blocks,
+    and every pair of blocks is a task of its own, so no task holds more than two blocks.
     """
     tasks = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     starts = F.array(*(F.lit(start) for start in size_classes(percent, 10**9)))
     own = F.size(F.filter(starts, lambda start: start <= F.col("n_shingles")))
-    group = ["component", "level"]
-    members = members.withColumn("own", own).withColumn("level", F.explode(F.array("own", F.col("own") + 1)))
+    group, weight = ["component", "level"], F.sum(F.col("n_shingles") + DOCUMENT).alias("weight")
+    # Few classes are that large, however many documents there are: at most one for BLOCK shingles.
+    large = members.groupBy("component").agg(weight).where(F.col("weight") > BLOCK).select("component", F.lit(True).alias("large"))
+    members = members.join(F.broadcast(large), "component", "left").withColumn("own", F.when(F.col("large"), own).otherwise(0)) \
+        .withColumn("level", F.explode(F.when(F.col("large"), F.array("own", F.col("own") + 1)).otherwise(F.array("own"))))
     # A group of smaller documents only has been searched one class below.
-    sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.max(F.col("own") == F.col("level")).alias("new")) \
-        .where("n > 1 AND new").drop("new")
+    sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("n"), weight, F.max(F.col("own") == F.col("level")).alias("new")) \
+        .where("n > 1 AND new").drop("n", "new")
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     pair = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
         F.least("block", other).alias("i"), F.greatest("block", other).alias("j")))
     dealt = (
         members.join(sizes, group).withColumn("part", F.xxhash64(*group))
-        .withColumn("blocks", F.when(F.col("n") <= BLOCK, 1).otherwise(F.ceil(2 * F.col("n") / BLOCK)).cast("int"))
+        .withColumn("blocks", F.when(F.col("weight") <= BLOCK, 1).otherwise(F.ceil(2 * F.col("weight") / BLOCK)).cast("int"))
         .withColumn("block", block).withColumn("pair", F.explode(pair))
         .withColumn("task", F.when(F.col("blocks") == 1, F.pmod("part", F.lit(tasks))).otherwise(F.xxhash64("part", "pair")))
         .select("doc_id", "part", "block", "task")

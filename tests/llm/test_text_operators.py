@@ -122,6 +122,21 @@ def test_near_duplicate_classes_match_all_pairs(spark, odd_texts, words, percent
     assert ngrams.classes(docs.limit(0), words, percent).count() == 0
 
 
+def test_different_texts_share_no_marks():
+    """Otherwise unrelated documents form classes that grow faster than their number."""
+    rng, shingles, starts = random.Random(3), ngrams.Shingles(5), ngrams.size_classes(80, 1000)
+    texts = [" ".join(str(rng.random()) for _ in range(rng.randint(30, 90))).encode() for _ in range(1500)]
+    marks = [set(ngrams.group_marks(shingles.of(text), 80, starts).tolist()) for text in texts]
+    assert len(set().union(*marks)) == sum(map(len, marks))
+
+
+def test_large_classes_are_searched_in_blocks(spark, odd_texts, monkeypatch):
+    docs, columns = documents(spark, odd_texts), ["doc_id", "component_id"]
+    whole = sorted(ngrams.classes(docs, 4, 85).select(columns).collect())
+    monkeypatch.setattr(ngrams, "BLOCK", 1500)
+    assert sorted(ngrams.classes(docs, 4, 85).select(columns).collect()) == whole
+
+
 def test_near_duplicates_with_repeated_and_missing_ids(spark):
     text = lambda name: " ".join(f"{name}{i}" for i in range(40))
     rows = [(7, text("a")), (7, text("a")), (None, text("b")), (None, text("b")), (9, text("c")), (9, text("d")), (3, text("d")), (5, None)]
