@@ -48,6 +48,17 @@ def test_nearest_vectors_match_brute_force(spark, monkeypatch):
     assert vectors.nearest(weights.limit(0), weights).count() == 0
 
 
+def test_blocks_travel_in_small_integers_and_are_searched_in_tiles(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    rows = [(i % 90, [int(x) for x in rng.integers(-128, 128, 20)]) for i in range(100)]
+    table = spark.createDataFrame(rows, "vec_id long, weights array<long>")
+    assert len(vectors.blocks(table, 1).first().vectors) == 100 * 20
+    whole = sorted(vectors.nearest(table.where("vec_id % 10 = 0"), table).collect())
+    monkeypatch.setattr(vectors, "TILE", (3, 7))
+    assert sorted(vectors.nearest(table.where("vec_id % 10 = 0"), table).collect()) == whole
+    assert len(whole) == 9 * 5
+
+
 def test_items_with_several_vectors_have_one_rank(spark):
     rows = [(0, [1, 0]), (0, [1, 0]), (0, [0, 1])] + [(i, [10 - i, 0]) for i in range(1, 9) for _ in range(3)] + [(9, [0, 8]), (9, [0, 2])]
     table = spark.createDataFrame(rows, "vec_id long, weights array<long>")
