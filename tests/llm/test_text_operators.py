@@ -130,6 +130,12 @@ def test_different_texts_share_no_marks():
     assert len(set().union(*marks)) == sum(map(len, marks))
 
 
+def test_marks_travel_in_six_bytes():
+    numbers = np.array([0, 1 << 16, (1 << 64) - (1 << 16)], np.uint64)
+    assert len(ngrams.packed(numbers)) == 18
+    assert ngrams.unpacked(ngrams.packed(numbers)).tolist() == numbers.tolist()
+
+
 def test_large_classes_are_searched_in_blocks(spark, odd_texts, monkeypatch):
     docs, columns = documents(spark, odd_texts), ["doc_id", "component_id"]
     whole = sorted(ngrams.classes(docs, 4, 85).select(columns).collect())
