@@ -161,3 +161,10 @@ def test_table_operators(spark):
     assert [(r["v"], r["w"]) for r in coerced] == [(0.0, 0.0), (2.0, 0.0), (0.0, 0.0), (0.0, 0.0)]
     nums = spark.createDataFrame([("a", 5.0), ("a", 1.0), ("b", 3.0), ("c", 3.0), ("d", None)], "k string, v double")
     assert sorted(r["k"] for r in keep_top_groups(nums, "k", "v", n=2).collect()) == ["a", "a", "b"]
+
+
+@pytest.mark.parametrize("clean", [text.clean_text, text.clean_text_strict])
+def test_null_tokens_are_looked_up_without_cleaning_twice(spark, clean):
+    plan = spark.createDataFrame([("a",)], "v string").select(clean(F.col("v")).alias("t"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("upper(") == 1
+    assert _apply(spark, ["  soja  x ", "nan", "", None], clean) == ["SOJA X", None, None, None]
