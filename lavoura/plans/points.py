@@ -57,7 +57,7 @@ def mesh_buckets(mesh: DataFrame, bucket_size: float = MESH_BUCKET_DEGREES) -> t
 
 
 def checked_points(raw: DataFrame, mesh: DataFrame) -> DataFrame:
-    """Valid-position rows joined to the mesh, with `aceito` marking accepted rows.
+    """Valid-position rows joined to the mesh, with their location key; `aceito` marks accepted rows.
 
     Points are projected into the mesh's CRS when it is not geographic.
     """
@@ -69,7 +69,13 @@ def checked_points(raw: DataFrame, mesh: DataFrame) -> DataFrame:
     joined = join_points_to_polygons(
         rows, "_mx", "_my", buckets, ["codigo_municipio_malha"], size, how="left", tolerance=tolerance,
     ).drop("_mx", "_my")
-    return joined.withColumn("aceito", F.col("codigo_municipio").eqNullSafe(F.col("codigo_municipio_malha")))
+    return joined.withColumn("aceito", F.col("codigo_municipio").eqNullSafe(F.col("codigo_municipio_malha"))) \
+        .withColumn("coord_chave", location_key(F.col("latitude"), F.col("longitude")))
+
+
+def accepted_of(checked: DataFrame) -> DataFrame:
+    """The accepted rows of checked points."""
+    return checked.where(F.col("aceito")).select(*POINT_COLUMNS)
 
 
 def accepted_points(raw: DataFrame, mesh: DataFrame, keep: bool = False) -> DataFrame:
@@ -77,8 +83,7 @@ def accepted_points(raw: DataFrame, mesh: DataFrame, keep: bool = False) -> Data
 
     keep: materialise them in the checkpoint folder, for jobs that read them several times.
     """
-    pts = checked_points(raw, mesh).where(F.col("aceito"))
-    pts = pts.withColumn("coord_chave", location_key(F.col("latitude"), F.col("longitude"))).select(*POINT_COLUMNS)
+    pts = accepted_of(checked_points(raw, mesh))
     return checkpointed(pts) if keep else pts
 
 
@@ -104,23 +109,23 @@ REJECTED_COLUMNS = (
 )
 
 
-def rejected_samples_of(raw: DataFrame, mesh: DataFrame, per_file: int = 50) -> DataFrame:
-    """Up to `per_file` rejected rows per landed file, smallest line first.
+def rejected_samples_of(checked: DataFrame, per_file: int = 50) -> DataFrame:
+    """Up to `per_file` rejected rows of checked points per landed file, smallest line first.
 
     The row_number limit is applied per group before the shuffle, so only `per_file`
     rows per file and partition travel.
     """
-    rejected = checked_points(raw, mesh).where(~F.col("aceito"))
+    rejected = checked.where(~F.col("aceito"))
     w = Window.partitionBy("source_file").orderBy("source_line")
     return rejected.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= per_file).select(*REJECTED_COLUMNS)
 
 
 def rejected_samples(spark: SparkSession, folder: str) -> DataFrame:
-    return rejected_samples_of(policy_rows(spark, folder), read_table(spark, folder, "municipality_mesh"))
+    return rejected_samples_of(checked_points(policy_rows(spark, folder), read_table(spark, folder, "municipality_mesh")))
 
 
-def point_funnel_of(raw: DataFrame, mesh: DataFrame) -> DataFrame:
-    """Rows surviving each geolocation step per spatial year."""
+def point_funnel_of(raw: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Rows surviving each geolocation step per spatial year, up to the accepted points."""
     rows = point_rows(raw, "ano_apolice", "coord_decimal_valida", "coord_dms_valida", "coordenada_valida_brasil")
     steps = rows.groupBy("ano_apolice").agg(
         F.count(F.lit(1)).alias("registros_total"),
@@ -128,7 +133,7 @@ def point_funnel_of(raw: DataFrame, mesh: DataFrame) -> DataFrame:
         F.count(F.when(F.col("coord_dms_valida"), F.lit(1))).alias("coord_dms_valida"),
         F.count(F.when(F.col("coordenada_valida_brasil"), F.lit(1))).alias("coord_valida_brasil"),
     )
-    accepted = accepted_points(raw, mesh, keep=True).groupBy("ano_apolice").agg(
+    accepted = accepted.groupBy("ano_apolice").agg(
         F.count(F.lit(1)).alias("pontos_aceitos_municipio"),
         F.countDistinct("coord_chave").alias("locais_unicos"),
     )
@@ -140,7 +145,8 @@ def point_funnel_of(raw: DataFrame, mesh: DataFrame) -> DataFrame:
 
 
 def point_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    return point_funnel_of(policy_rows(spark, folder), read_table(spark, folder, "municipality_mesh"))
+    raw = policy_rows(spark, folder)
+    return point_funnel_of(raw, accepted_points(raw, read_table(spark, folder, "municipality_mesh"), keep=True))
 
 
 def location_summary_of(raw: DataFrame, mesh: DataFrame) -> DataFrame:

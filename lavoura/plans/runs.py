@@ -105,9 +105,11 @@ def landed_schema_report(spark: SparkSession, folder: str, out: str | None = Non
 def run_geolocation(spark: SparkSession, folder: str, out: str) -> None:
     """Write accepted points (partitioned by year), rejected samples and the funnel."""
     raw, mesh = policy_rows(spark, folder), read_table(spark, folder, "municipality_mesh")
-    points.write_points(points.geolocated_points_of(raw, mesh), f"{out}/points")
-    write_csv(points.rejected_samples_of(raw, mesh), f"{out}/rejected_samples", bom=True)
-    write_csv(points.point_funnel_of(raw, mesh), f"{out}/point_funnel", bom=True)
+    checked = checkpointed(points.checked_points(raw, mesh))
+    accepted = points.accepted_of(checked)
+    points.write_points(accepted.withColumn("geometry", point_wkb(F.col("longitude"), F.col("latitude"))), f"{out}/points")
+    write_csv(points.rejected_samples_of(checked), f"{out}/rejected_samples", bom=True)
+    write_csv(points.point_funnel_of(raw, accepted), f"{out}/point_funnel", bom=True)
 
 
 def publish_point_layers(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -116,7 +118,8 @@ def publish_point_layers(spark: SparkSession, folder: str, out: str | None = Non
     """
     out = out or scratch_folder(spark, "point-layers")
     raw, mesh = policy_rows(spark, folder), read_table(spark, folder, "municipality_mesh")
-    accepted = points.accepted_points(raw, mesh, keep=True)
+    checked = checkpointed(points.checked_points(raw, mesh))
+    accepted = points.accepted_of(checked)
     geometry = point_wkb(F.col("longitude"), F.col("latitude"))
     places = place_summary(period_rows(accepted))
     described = None
@@ -132,8 +135,8 @@ def publish_point_layers(spark: SparkSession, folder: str, out: str | None = Non
             *[of(axis).alias(f"{axis}_{end}") for end, of in (("min", F.min), ("max", F.max)) for axis in ("longitude", "latitude")],
         )
         described = rows if described is None else described.unionByName(rows)
-    write_csv(points.rejected_samples_of(raw, mesh), f"{out}/rejected_samples", bom=True)
-    write_csv(points.point_funnel_of(raw, mesh), f"{out}/point_funnel", bom=True)
+    write_csv(points.rejected_samples_of(checked), f"{out}/rejected_samples", bom=True)
+    write_csv(points.point_funnel_of(raw, accepted), f"{out}/point_funnel", bom=True)
     return described
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import glob
 import os
 
-from lavoura.plans import markets, runs, territorial
+from lavoura.plans import markets, points, runs, territorial
 from lavoura.plans.base import BASE_COLUMNS, policy_base, read_policy_base, write_policy_base
 
 
@@ -61,3 +61,10 @@ def test_grid_layers_agree_and_a_second_run_doubles_nothing(spark, small_folder,
             assert records <= first["total", grade, period][2]
     second = {tuple(r)[:3]: tuple(r)[3:] for r in runs.publish_grid_layers(spark, small_folder, str(tmp_path)).collect()}
     assert {k: v[:3] for k, v in first.items()} == {k: v[:3] for k, v in second.items()} and len(first) > 5
+
+
+def test_point_layers_check_positions_once(spark, small_folder, tmp_path, monkeypatch):
+    calls, checked_points = [], points.checked_points
+    monkeypatch.setattr(points, "checked_points", lambda *tables: calls.append(1) or checked_points(*tables))
+    runs.publish_point_layers(spark, small_folder, str(tmp_path))
+    assert len(calls) == 1
