@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lavoura.session import checkpointed
+
 
 def resolve_column(df: DataFrame, candidates: list[str]) -> str:
     """The first candidate present among the DataFrame's columns, ignoring case."""
@@ -15,6 +19,16 @@ def resolve_column(df: DataFrame, candidates: list[str]) -> str:
     raise ValueError(f"none of the columns {candidates} is present")
 
 
+def with_mapped(df: DataFrame, column: str, out: str, of: Callable[[Column], Column]) -> DataFrame:
+    """Add `of(column)` as `out`, worked out once per distinct value instead of in every row.
+
+    For names such as crops and insurers, whose distinct values are few enough to broadcast.
+    """
+    values = checkpointed(df.select(F.col(column).alias("_value")).distinct().select("_value", of(F.col("_value")).alias("_mapped")))
+    return df.join(F.broadcast(values), F.col(column).eqNullSafe(F.col("_value")), "left") \
+        .drop("_value").withColumn(out, F.col("_mapped")).drop("_mapped")
+
+
 def coerce_measures(df: DataFrame, measures: list[str], fill_zero: bool = True) -> DataFrame:
     """Make every listed measure a double column: missing ones are added as 0, text is
     read as a number (null when it is not one), and nulls become 0 when `fill_zero`."""

@@ -22,6 +22,7 @@ from lavoura.operators.locations import (
     POINT_SUMS, cell_summary_rows, claim_ratios, join_on, peril_leader, period_rows, round_columns,
 )
 from lavoura.operators.spatial import join_points_to_polygons, levelled_buckets
+from lavoura.operators.tables import with_mapped
 from lavoura.plans.points import accepted_points
 from lavoura.session import checkpointed
 from lavoura.sources.tables import policy_rows, read_table
@@ -161,14 +162,15 @@ def crop_layer_rows(located: DataFrame, canonical: bool, crops=None,
     """
     rows = located
     if canonical:
-        rows = rows.withColumn("cultura", canonical_crop(F.col("cultura")))
+        rows = with_mapped(rows, "cultura", "cultura", canonical_crop)
     if crops is None:
         crops = config.CANONICAL_LAYER_CROPS if canonical else config.LAYER_CROPS
     rows = rows.where(F.col("cultura").isin(*crops))
     if excluded_insurers:
         keys = [k.replace(" ", " ").strip().upper() for k in excluded_insurers]
         keys = [" ".join(k.split()) for k in keys]
-        rows = rows.where(F.col("seguradora").isNull() | ~insurer_match_key(F.col("seguradora")).isin(*keys))
+        rows = with_mapped(rows, "seguradora", "_insurer_key", insurer_match_key)
+        rows = rows.where(F.col("seguradora").isNull() | ~F.col("_insurer_key").isin(*keys)).drop("_insurer_key")
     return period_rows(rows)
 
 

@@ -66,3 +66,9 @@ def test_canonical_and_residual_scenario(spark):
     shares = [100 / 240, 100 / 240, 40 / 240]
     assert soy["hhi_premio"] == pytest.approx(round(10000 * sum(s * s for s in shares), 2))
     assert soy["evento_lider"] == "SECA" and soy["n_localizacoes"] == 2
+
+
+def test_crop_and_insurer_names_are_matched_once_per_name(spark):
+    rows = grids.crop_layer_rows(_located(spark), canonical=True, excluded_insurers=("CAMPO FORTE SEGUROS S.A.",))
+    assert "regexp_replace" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert rows.where("periodo = 'ACUM_2020_2024' and seguradora is null and cultura = 'SOJA'").count() == 1
