@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lavoura.llm.components import connected
-from lavoura.llm.words import bound_batches, read
+from lavoura.llm.words import bound_batches, mostly_among, read
 from lavoura.session import checkpointed, scratch_folder
 
 # Shingles of a coarse class that is searched in one piece; larger classes go by size, in pairs of blocks.
@@ -261,7 +261,7 @@ def verified_links(docs: DataFrame, members: DataFrame, words: int, percent: int
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     pair = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
         F.least("block", other).alias("i"), F.greatest("block", other).alias("j")))
-    dealt = (
+    dealt = checkpointed(
         members.join(sizes, group).withColumn("part", F.xxhash64(*group))
         .withColumn("blocks", F.when(F.col("weight") <= BLOCK, 1).otherwise(F.ceil(2 * F.col("weight") / BLOCK)).cast("int"))
         .withColumn("block", block).withColumn("pair", F.explode(pair))
@@ -282,7 +282,8 @@ def verified_links(docs: DataFrame, members: DataFrame, words: int, percent: int
         return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return texts.join(dealt, "doc_id").groupBy("task").applyInArrow(search, "a long, b long")
+    # Most documents have none to be compared with, so their texts stay where they are.
+    return mostly_among(texts, dealt, "doc_id").join(dealt, "doc_id").groupBy("task").applyInArrow(search, "a long, b long")
 
 
 def classes(docs: DataFrame, words: int, percent: int) -> DataFrame:

@@ -14,6 +14,9 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # Bytes of text that go to a Python worker at once.
 BATCH_BYTES = 8 << 20
 
+# Numbers of 64 bits in the table of bits by which rows are told apart before a join.
+BIT_ROWS = 1 << 18
+
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table's Parquet file or folder, as it is."""
@@ -33,3 +36,18 @@ def bound_batches(spark: SparkSession) -> None:
 def word_count(text: Column) -> Column:
     """Number of words in a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
+
+
+def mostly_among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in others, and few besides, found without moving the rows.
+
+    Long texts are cheaper to leave out before a join than to send. Each key of others sets one
+    of some millions of bits, a table of at most BIT_ROWS rows, which is small enough to broadcast
+    however many keys there are.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(64 * BIT_ROWS))
+    number, bit = F.floor(place / 64), (place % 64).cast("int")
+    bits = others.where(F.col(key).isNotNull()).select(number.alias("_number"), bit.alias("_bit")) \
+        .groupBy("_number").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits"))
+    return rows.withColumn("_number", number).join(F.broadcast(bits), "_number") \
+        .where(F.getbit("_bits", bit) == 1).drop("_number", "_bits")

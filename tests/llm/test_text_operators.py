@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lavoura.llm import chat, mixing, ngrams, packing, quality, repeats, surrogates, toxicity
+from lavoura.llm.words import mostly_among
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words long"
 
@@ -143,6 +144,15 @@ def test_large_classes_are_searched_in_blocks(spark, odd_texts, monkeypatch):
     assert sorted(ngrams.classes(docs, 4, 85).select(columns).collect()) == whole
 
 
+def test_rows_without_a_partner_are_left_out_before_a_join(spark):
+    rows = spark.range(-20_000, 20_000).selectExpr("if(id = 5, null, id) AS doc_id", "'text' AS text")
+    others = spark.createDataFrame([(i * 37,) for i in range(-500, 500)] * 2 + [(None,), (10**9,)], "doc_id long")
+    found = mostly_among(rows, others, "doc_id")
+    ids = [row.doc_id for row in found.collect()]
+    assert found.columns == rows.columns and {i * 37 for i in range(-500, 500)} <= set(ids)
+    assert len(ids) == len(set(ids)) < 1100
+
+
 def test_near_duplicates_with_repeated_and_missing_ids(spark):
     text = lambda name: " ".join(f"{name}{i}" for i in range(40))
     rows = [(7, text("a")), (7, text("a")), (None, text("b")), (None, text("b")), (9, text("c")), (9, text("d")), (3, text("d")), (5, None)]
