@@ -29,7 +29,7 @@ MAX_PADDING = 4
 # Remainders held by a task before it packs them; what doesn't fill a sequence is carried over.
 POOL = 20_000
 # Words whose tokens a task remembers at once.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

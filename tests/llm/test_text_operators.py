@@ -308,3 +308,10 @@ def test_toxicity_generalises_to_held_out_texts():
     scores = chain.score(toxicity._strongest(chain.marginals(tests)))
     assert np.mean((scores >= 0.5) == np.array(labels)) > 0.97
     assert toxicity.train([], []).score(np.array([-15.0]))[0] < 1
+
+
+def test_tokens_of_few_words_are_remembered():
+    tokens = packing.Tokens(packing.rank_file())
+    for first in range(0, 400_000, 50_000):
+        list(tokens.of([" ".join(map(str, range(first, first + 50_000)))]))
+        assert len(tokens.known) <= 250_000
