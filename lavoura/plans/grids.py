@@ -23,13 +23,17 @@ from lavoura.operators.locations import (
 )
 from lavoura.operators.spatial import join_points_to_polygons, levelled_buckets
 from lavoura.operators.tables import with_mapped
-from lavoura.plans.points import accepted_points
+from lavoura.plans.points import POINT_COLUMNS, accepted_points
 from lavoura.session import checkpointed
 from lavoura.sources.tables import policy_rows, read_table
 
 GRID_COLUMNS = ("id", "left", "top", "right", "bottom", "srid", "geometry")
 CELL = ["grade", "periodo", "grid_id"]
 
+# What the grid layers show or count of a point; its place names, product class and source stay out.
+LAYER_POINT_COLUMNS = tuple(name for name in POINT_COLUMNS if name not in (
+    "uf", "codigo_municipio", "municipio", "classificacao_produto", "fonte_coordenada"))
+
 # Points this close to an edge of a projected grid's cell count as on it.
 GRID_EDGE_TOLERANCE_METRES = 1e-3
 
@@ -93,8 +97,8 @@ def points_in_cells(points: DataFrame, grids: DataFrame) -> DataFrame:
     return checkpointed(out)
 
 
-def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    points = accepted_points(policy_rows(spark, folder), read_table(spark, folder, "municipality_mesh"), keep=True)
+def _inputs(spark: SparkSession, folder: str, columns: tuple[str, ...] = LAYER_POINT_COLUMNS) -> tuple[DataFrame, DataFrame]:
+    points = accepted_points(policy_rows(spark, folder), read_table(spark, folder, "municipality_mesh"), keep=True, columns=columns)
     return points, read_table(spark, folder, "grid_cells")
 
 

@@ -56,12 +56,14 @@ def mesh_buckets(mesh: DataFrame, bucket_size: float = MESH_BUCKET_DEGREES) -> t
     return buckets, size, int(srids[0])
 
 
-def checked_points(raw: DataFrame, mesh: DataFrame) -> DataFrame:
+def checked_points(raw: DataFrame, mesh: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Valid-position rows joined to the mesh, with their location key; `aceito` marks accepted rows.
 
     Points are projected into the mesh's CRS when it is not geographic.
+    With columns given, only those are cleaned, and those that the check itself needs.
     """
-    rows = point_rows(raw).where(F.col("coordenada_valida_brasil"))
+    needed = dict.fromkeys((*columns, "codigo_municipio", "latitude", "longitude", "coordenada_valida_brasil")) if columns else ()
+    rows = point_rows(raw, *[name for name in needed if name != "coord_chave"]).where(F.col("coordenada_valida_brasil"))
     buckets, size, srid = mesh_buckets(mesh)
     x, y = project(F.col("longitude"), F.col("latitude"), srid)
     rows = rows.withColumn("_mx", x).withColumn("_my", y)
@@ -73,17 +75,18 @@ def checked_points(raw: DataFrame, mesh: DataFrame) -> DataFrame:
         .withColumn("coord_chave", location_key(F.col("latitude"), F.col("longitude")))
 
 
-def accepted_of(checked: DataFrame) -> DataFrame:
+def accepted_of(checked: DataFrame, columns: tuple[str, ...] = POINT_COLUMNS) -> DataFrame:
     """The accepted rows of checked points."""
-    return checked.where(F.col("aceito")).select(*POINT_COLUMNS)
+    return checked.where(F.col("aceito")).select(*columns)
 
 
-def accepted_points(raw: DataFrame, mesh: DataFrame, keep: bool = False) -> DataFrame:
+def accepted_points(raw: DataFrame, mesh: DataFrame, keep: bool = False,
+                    columns: tuple[str, ...] = POINT_COLUMNS) -> DataFrame:
     """Accepted geolocated rows with their location key (no geometry column).
 
     keep: materialise them in the checkpoint folder, for jobs that read them several times.
     """
-    pts = accepted_of(checked_points(raw, mesh))
+    pts = accepted_of(checked_points(raw, mesh, columns), columns)
     return checkpointed(pts) if keep else pts
 
 

@@ -169,7 +169,7 @@ def write_grid_layers(pts: DataFrame, grid_cells: DataFrame, out: str, excluded=
 
 def publish_grid_layers(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """All grid layers of the landed rows in `out` (a new scratch folder if unset), and what is stored."""
-    return write_grid_layers(*grids._inputs(spark, folder), out or scratch_folder(spark, "grid-layers"))
+    return write_grid_layers(*grids._inputs(spark, folder, points.POINT_COLUMNS), out or scratch_folder(spark, "grid-layers"))
 
 
 def run_grid_layers(spark: SparkSession, points_path: str, grid_folder: str, out: str,
